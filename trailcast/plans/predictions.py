@@ -66,7 +66,7 @@ def latest_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 LATEST_PREDICTIONS_SQL = """
-SELECT trail, forecast_day, arg_max(chance_open, {'t': run_ts, 'ok': NOT isnan(chance_open), 'c': chance_open}) AS chance_open,
+SELECT trail, forecast_day, arg_max(chance_open, {'t': run_ts, 'ok': NOT isnan(chance_open::VARCHAR::DOUBLE), 'c': chance_open}) AS chance_open,
        max(run_ts) AS run_ts, arg_max(run_date, run_ts) AS run_date
 FROM prediction_history GROUP BY trail, forecast_day
 """
@@ -96,12 +96,12 @@ def current_outlook(spark: SparkSession, folder: str, as_of: str = "2023-09-20",
 
 CURRENT_OUTLOOK_SQL = """
 WITH n AS (
-  SELECT trail, forecast_day, arg_max(chance_open, {'t': run_ts, 'ok': NOT isnan(chance_open), 'c': chance_open}) AS chance_open,
+  SELECT trail, forecast_day, arg_max(chance_open, {'t': run_ts, 'ok': NOT isnan(chance_open::VARCHAR::DOUBLE), 'c': chance_open}) AS chance_open,
          max(run_ts) AS run_ts
   FROM prediction_history WHERE run_date <= DATE '2023-09-20'
   GROUP BY trail, forecast_day),
 c AS (
-  SELECT *, CASE WHEN isnan(chance_open) THEN NULL ELSE chance_open * 100.0 END AS pct
+  SELECT *, CASE WHEN isnan(chance_open::VARCHAR::DOUBLE) THEN NULL ELSE chance_open * 100.0 END AS pct
   FROM n WHERE forecast_day >= DATE '2023-09-20'),
 f AS (SELECT *, (10 * floor(pct / 10))::INT AS pct_floor FROM c)
 SELECT trail, forecast_day, strftime(forecast_day, '%A, %m-%d') AS day_label, chance_open, run_ts,
@@ -145,10 +145,10 @@ def blended_outlook(spark: SparkSession, folder: str) -> DataFrame:
 
 BLENDED_OUTLOOK_SQL = """
 WITH r AS (SELECT trail, forecast_day, run_ts,
-                  arg_max(chance_open, {'ok': NOT isnan(chance_open), 'c': chance_open}) AS c
+                  arg_max(chance_open, {'ok': NOT isnan(chance_open::VARCHAR::DOUBLE), 'c': chance_open}) AS c
            FROM prediction_history GROUP BY ALL)
-SELECT trail, forecast_day, count(*) FILTER (WHERE NOT isnan(c))::BIGINT AS runs,
-       avg(c) FILTER (WHERE NOT isnan(c)) AS mean_chance
+SELECT trail, forecast_day, count(*) FILTER (WHERE NOT isnan(c::VARCHAR::DOUBLE))::BIGINT AS runs,
+       avg(c) FILTER (WHERE NOT isnan(c::VARCHAR::DOUBLE)) AS mean_chance
 FROM r GROUP BY trail, forecast_day
 """
 
@@ -172,13 +172,13 @@ def run_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 RUN_SUMMARY_SQL = """
 WITH r AS (SELECT trail, forecast_day, run_ts,
-                  arg_max(chance_open, {'ok': NOT isnan(chance_open), 'c': chance_open}) AS c,
+                  arg_max(chance_open, {'ok': NOT isnan(chance_open::VARCHAR::DOUBLE), 'c': chance_open}) AS c,
                   any_value(run_date) AS run_date
            FROM prediction_history GROUP BY ALL)
 SELECT run_ts, min(run_date) AS run_date, count(DISTINCT trail)::BIGINT AS trails,
        count(*)::BIGINT AS rows, min(forecast_day) AS first_day, max(forecast_day) AS last_day,
-       avg(c) FILTER (WHERE NOT isnan(c)) AS mean_chance,
-       count(*) FILTER (WHERE isnan(c))::BIGINT AS nan_rows
+       avg(c) FILTER (WHERE NOT isnan(c::VARCHAR::DOUBLE)) AS mean_chance,
+       count(*) FILTER (WHERE isnan(c::VARCHAR::DOUBLE))::BIGINT AS nan_rows
 FROM r GROUP BY run_ts
 """
 
@@ -204,9 +204,9 @@ def forecast_revisions(spark: SparkSession, folder: str) -> DataFrame:
 FORECAST_REVISIONS_SQL = """
 WITH g AS (
   SELECT trail, forecast_day,
-         count(DISTINCT CASE WHEN NOT isnan(chance_open) THEN run_ts END)::BIGINT AS runs,
-         min({'t': run_ts, 'c': chance_open}) FILTER (WHERE NOT isnan(chance_open)) AS f,
-         max({'t': run_ts, 'c': chance_open}) FILTER (WHERE NOT isnan(chance_open)) AS l
+         count(DISTINCT CASE WHEN NOT isnan(chance_open::VARCHAR::DOUBLE) THEN run_ts END)::BIGINT AS runs,
+         min({'t': run_ts, 'c': chance_open}) FILTER (WHERE NOT isnan(chance_open::VARCHAR::DOUBLE)) AS f,
+         max({'t': run_ts, 'c': chance_open}) FILTER (WHERE NOT isnan(chance_open::VARCHAR::DOUBLE)) AS l
   FROM prediction_history GROUP BY trail, forecast_day)
 SELECT trail, forecast_day, runs, f.t AS first_run_ts, f.c AS first_chance,
        l.t AS last_run_ts, l.c AS last_chance, l.c - f.c AS change
@@ -257,10 +257,10 @@ def append_prediction_history(spark: SparkSession, folder: str) -> DataFrame:
 APPEND_PREDICTION_HISTORY_SQL = """
 WITH h AS (
   SELECT trail, forecast_day, run_ts, any_value(run_date) AS run_date,
-         arg_max(chance_open, {'ok': NOT isnan(chance_open), 'c': chance_open}) AS chance_open
+         arg_max(chance_open, {'ok': NOT isnan(chance_open::VARCHAR::DOUBLE), 'c': chance_open}) AS chance_open
   FROM prediction_history GROUP BY trail, forecast_day, run_ts)
 SELECT trail, forecast_day, chance_open,
-       CASE WHEN chance_open IS NULL OR isnan(chance_open) THEN 'ERROR'
+       CASE WHEN chance_open IS NULL OR isnan(chance_open::VARCHAR::DOUBLE) THEN 'ERROR'
             WHEN chance_open >= 0.90 THEN 'OPEN - VERY LIKELY'
             WHEN chance_open >= 0.75 THEN 'OPEN - LIKELY'
             WHEN chance_open >= 0.50 THEN 'UNSURE - LEANING OPEN'
@@ -340,10 +340,10 @@ _CLIP = "greatest(least(p, 1 - 1e-15), 1e-15)"
 _NEWEST_JOINED_SQL = f"""
 WITH {_PANEL_SQL},
 n AS (SELECT trail, forecast_day,
-             arg_max(chance_open, {{'t': run_ts, 'ok': NOT isnan(chance_open), 'c': chance_open}}) AS p
+             arg_max(chance_open, {{'t': run_ts, 'ok': NOT isnan(chance_open::VARCHAR::DOUBLE), 'c': chance_open}}) AS p
       FROM prediction_history GROUP BY trail, forecast_day),
 j AS (SELECT n.trail, n.p, l.label FROM n JOIN labelled l ON n.trail = l.trail AND n.forecast_day = l.day
-      WHERE NOT isnan(n.p) AND l.label IS NOT NULL)"""
+      WHERE NOT isnan(n.p::VARCHAR::DOUBLE) AND l.label IS NOT NULL)"""
 
 BACKTEST_LOG_LOSS_SQL = f"""
 {_NEWEST_JOINED_SQL}
@@ -393,12 +393,12 @@ FROM j GROUP BY class
 BACKTEST_BY_LEAD_SQL = f"""
 WITH {_PANEL_SQL},
 r AS (SELECT trail, forecast_day, run_ts,
-             arg_max(chance_open, {{'ok': NOT isnan(chance_open), 'c': chance_open}}) AS p,
+             arg_max(chance_open, {{'ok': NOT isnan(chance_open::VARCHAR::DOUBLE), 'c': chance_open}}) AS p,
              any_value(run_date) AS run_date
       FROM prediction_history GROUP BY ALL),
 j AS (SELECT date_diff('day', r.run_date, r.forecast_day)::INT AS lead_days, r.p, l.label
       FROM r JOIN labelled l ON r.trail = l.trail AND r.forecast_day = l.day
-      WHERE NOT isnan(r.p) AND l.label IS NOT NULL),
+      WHERE NOT isnan(r.p::VARCHAR::DOUBLE) AND l.label IS NOT NULL),
 {_AUC_SQL.format(k="lead_days")},
 ll AS (SELECT lead_days, count(*)::BIGINT AS n,
               -avg(label * ln({_CLIP}) + (1 - label) * ln(1 - {_CLIP})) AS log_loss

@@ -32,11 +32,11 @@ def ingest_trail_sites(spark: SparkSession, folder: str) -> DataFrame:
 
 INGEST_TRAIL_SITES_SQL = """
 SELECT regexp_replace(trail, '^' || chr(65279), '') AS trail,
-       CASE WHEN isnan(latitude) THEN NULL ELSE latitude END AS latitude,
-       CASE WHEN isnan(longitude) THEN NULL ELSE longitude END AS longitude,
+       CASE WHEN isnan(latitude::VARCHAR::DOUBLE) THEN NULL ELSE latitude END AS latitude,
+       CASE WHEN isnan(longitude::VARCHAR::DOUBLE) THEN NULL ELSE longitude END AS longitude,
        opened_on,
-       coalesce(latitude IS NOT NULL AND longitude IS NOT NULL AND NOT isnan(latitude)
-                AND NOT isnan(longitude) AND latitude BETWEEN -90 AND 90
+       coalesce(latitude IS NOT NULL AND longitude IS NOT NULL AND NOT isnan(latitude::VARCHAR::DOUBLE)
+                AND NOT isnan(longitude::VARCHAR::DOUBLE) AND latitude BETWEEN -90 AND 90
                 AND longitude BETWEEN -180 AND 180, false) AS forecastable
 FROM trail_sites
 """

@@ -29,12 +29,12 @@ def _stations(spark: SparkSession, folder: str) -> DataFrame:
 _DISTINCT_SQL = """
 sd AS (
   SELECT station, any_value(name) AS name, obs_date,
-         any_value(CASE WHEN isnan(awnd) THEN NULL ELSE awnd END) AS awnd,
-         any_value(CASE WHEN isnan(prcp) THEN NULL ELSE prcp END) AS prcp,
-         any_value(CASE WHEN isnan(snow) THEN NULL ELSE snow END) AS snow,
-         any_value(CASE WHEN isnan(tavg) THEN NULL ELSE tavg END) AS tavg,
-         any_value(CASE WHEN isnan(tmax) THEN NULL ELSE tmax END) AS tmax,
-         any_value(CASE WHEN isnan(tmin) THEN NULL ELSE tmin END) AS tmin
+         any_value(CASE WHEN isnan(awnd::VARCHAR::DOUBLE) THEN NULL ELSE awnd END) AS awnd,
+         any_value(CASE WHEN isnan(prcp::VARCHAR::DOUBLE) THEN NULL ELSE prcp END) AS prcp,
+         any_value(CASE WHEN isnan(snow::VARCHAR::DOUBLE) THEN NULL ELSE snow END) AS snow,
+         any_value(CASE WHEN isnan(tavg::VARCHAR::DOUBLE) THEN NULL ELSE tavg END) AS tavg,
+         any_value(CASE WHEN isnan(tmax::VARCHAR::DOUBLE) THEN NULL ELSE tmax END) AS tmax,
+         any_value(CASE WHEN isnan(tmin::VARCHAR::DOUBLE) THEN NULL ELSE tmin END) AS tmin
   FROM station_daily GROUP BY station, obs_date)"""
 
 
