@@ -82,3 +82,33 @@ def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run of the job ``name``."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     return f"{tables_root(spark)}/{name}/run-{stamp}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of the session.
+
+    Jobs that run Python on executors (``applyInPandas``) call this first.
+    The package is zipped once per application into a new temporary folder
+    on the driver and handed to ``addPyFile``, which copies it to every
+    executor.  Deployments that already ship the package lose nothing.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    key = id(sc._jsc)
+    if key in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out = os.path.join(tempfile.mkdtemp(prefix="trailcast-pkg-"), "trailcast.zip")
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(out)
+    _SHIPPED.add(key)
