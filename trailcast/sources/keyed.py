@@ -45,11 +45,16 @@ class KeyedTable:
         out.withColumn(BATCH, F.lit(int(batch)).cast("long")).write.mode("append") \
             .partitionBy(BATCH).parquet(self.path)
 
-    def current(self) -> DataFrame:
-        """The current rows: per key the highest batch's version, tombstones dropped."""
+    def current(self, before: int | None = None) -> DataFrame | None:
+        """The current rows: per key the highest batch's version, tombstones dropped.
+
+        With ``before``, the table as it stood before that batch (None if empty).
+        """
         log = self._log()
         if log is None:
-            raise FileNotFoundError(self.path)
+            return None
+        if before is not None:
+            log = log.where(F.col(BATCH) < before)
         cols = [c for c in log.columns if c not in self.keys + [BATCH]]
         best = log.groupBy(*self.keys).agg(
             F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(BATCH)).alias("_r"))
