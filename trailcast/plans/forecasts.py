@@ -62,6 +62,27 @@ SELECT * FROM fx
 """
 
 
+NEWEST_FORECAST_SQL = f"""
+WITH {_FORECAST_ROWS_SQL},
+n AS (
+  SELECT trail, day,
+         arg_max({{'i': fetch_id, 'f': fetched_at, 't': tmax, 'w': wind_speed, 'p': pop, 'r': rain_in,
+                  'e': expected_rain_in}}, {{'f': fetched_at, 'i': fetch_id}}) AS v
+  FROM fx GROUP BY trail, day)
+SELECT trail, day, v.i AS fetch_id, v.f AS fetched_at, v.t AS tmax, v.w AS wind_speed, v.p AS pop,
+       v.r AS rain_in, v.e AS expected_rain_in
+FROM n
+"""
+
+
+def newest_forecasts(forecasts: DataFrame) -> DataFrame:
+    """Per trail and forecast day, the entry of the newest fetch (ties: larger fetch id)."""
+    rows, _ = payloads.parse_forecasts(forecasts)
+    return newest_per_key(rows, ["trail", "day"], ["fetched_at", "fetch_id"],
+                          ["fetch_id", "fetched_at", "tmax", "wind_speed", "pop", "rain_in",
+                           "expected_rain_in"])
+
+
 def parse_day_summaries(spark: SparkSession, folder: str) -> DataFrame:
     """Extract observed-day measures; write parsed rows and rejects; return the parsed rows."""
     rows, rejects = payloads.parse_day_summaries(_summaries(spark, folder))
