@@ -28,7 +28,7 @@ import numpy as np
 import pandas as pd
 
 NODE_COLUMNS = ["tree", "node", "feature", "threshold", "left", "right", "value", "gain", "cover"]
-MAX_BINS = 64
+MAX_BINS = 32
 
 
 def make_cuts(values: np.ndarray, max_bins: int = MAX_BINS) -> np.ndarray:
