@@ -26,7 +26,7 @@ from trailcast.operators.metrics import log_loss_by, roc_auc_by
 from trailcast.plans.forecasts import RUN_DAY, scoring_features
 from trailcast.plans.training import FEATURES, class_ratios, training_set
 from trailcast.session import ship_package
-from trailcast.sources.sinks import write_run_table
+from trailcast.sources.sinks import write_run_table, write_table
 from trailcast.sources.tables import read_table
 
 SEED = 42
@@ -180,6 +180,16 @@ def fit_by_key(train: DataFrame, settings: DataFrame | dict | None = None,
     return rows.groupBy("trail").applyInPandas(_fit_group(features, pos_weight), MODEL_SCHEMA)
 
 
+def save_models(models: DataFrame, path: str) -> str:
+    """Store a node table at a new ``path`` (one row per trail, tree and node)."""
+    return write_table(models, path)
+
+
+def load_models(spark: SparkSession, path: str) -> DataFrame:
+    """Read a stored node table."""
+    return spark.read.parquet(path)
+
+
 def global_pos_weight(train: DataFrame) -> float:
     """Closed rows / open rows over all trails: the weight of an open row."""
     row = class_ratios(train).where(F.col("trail").isNull()).select("ratio").first()

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trailcast.schemas import RAW_TABLES
+from trailcast.session import prepare
 
 BOM = "\ufeff"  # UTF-8 byte-order mark as decoded text
 
@@ -23,7 +24,12 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str,
                schema: T.StructType | None = None) -> DataFrame:
-    """Read ``name`` from ``folder`` with its declared schema, columns in declared order."""
+    """Read ``name`` from ``folder`` with its declared schema, columns in declared order.
+
+    Also pins the session settings the jobs rely on (UTC session time zone,
+    a checkpoint folder), since every job starts from a raw table.
+    """
+    prepare(spark)
     schema = schema or RAW_TABLES[name]
     df = spark.read.schema(schema).parquet(table_path(folder, name))
     return df.select(*[F.col(f.name) for f in schema.fields])
