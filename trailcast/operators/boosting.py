@@ -66,6 +66,33 @@ def logloss(y: np.ndarray, margin: np.ndarray) -> np.ndarray:
 def boost(Xb: np.ndarray, y: np.ndarray, w: np.ndarray, params: pd.DataFrame,
           cuts: list[np.ndarray] | None = None, record: tuple[int, ...] = (),
           eval_mask: np.ndarray | None = None, keep_trees: bool = False):
+    """Fit one boosted model per row of ``params`` (see ``_boost``).
+
+    Settings are processed longest first, so each tree only touches the
+    settings that still grow trees, and rows with weight 0 are moved behind
+    the others so histograms skip them; results come back in the caller's
+    order.
+    """
+    C = len(params)
+    order = np.argsort(-params["n_trees"].to_numpy(), kind="stable")
+    rows = np.argsort(w == 0, kind="stable")
+    n_fit = int((w != 0).sum())
+    em = None if eval_mask is None else eval_mask[rows]
+    margin, losses, trees = _boost(Xb[rows], y[rows], w[rows], params.iloc[order].reset_index(drop=True),
+                                   cuts, record, em, keep_trees, n_fit)
+    back = np.empty(C, dtype=np.int64)
+    back[order] = np.arange(C)
+    unrow = np.empty(len(rows), dtype=np.int64)
+    unrow[rows] = np.arange(len(rows))
+    margin = margin[back][:, unrow]
+    losses = {k: v[back] for k, v in losses.items()}
+    trees = None if trees is None else [trees[i] for i in back]
+    return margin, losses, trees
+
+
+def _boost(Xb: np.ndarray, y: np.ndarray, w: np.ndarray, params: pd.DataFrame,
+           cuts: list[np.ndarray] | None, record: tuple[int, ...],
+           eval_mask: np.ndarray | None, keep_trees: bool, n_fit: int):
     """Fit one boosted model per row of ``params`` on binned features ``Xb``.
 
     ``params`` has ``n_trees, max_depth, min_child_weight, learning_rate,
@@ -94,11 +121,20 @@ def boost(Xb: np.ndarray, y: np.ndarray, w: np.ndarray, params: pd.DataFrame,
     losses = {}
     trees: list[list[tuple]] = [[] for _ in range(C)]
     ymask = y if eval_mask is None else y[eval_mask]
+    C_all = C
     for t in range(T):
-        live = (t < n_trees)[:, None]
-        p = 1.0 / (1.0 + np.exp(-margin))
-        gm = w * (p - y)
-        hm = w * p * (1.0 - p)
+        # Settings are sorted by tree count, longest first: keep the growing prefix.
+        C = int((n_trees > t).sum())
+        if C == 0:
+            break
+        full = margin
+        margin = full[:C]
+        depth_c, lam_c, alpha_c, eta_c = depth[:C], lam[:C], alpha[:C], eta[:C]
+        lam4c, alpha4c, mcwc = lam4[:C], alpha4[:C], mcw[:C]
+        cidx = np.arange(C)[:, None]
+        p = 1.0 / (1.0 + np.exp(-margin[:, :n_fit]))
+        gm = w[:n_fit] * (p - y[:n_fit])
+        hm = w[:n_fit] * p * (1.0 - p)
         node = np.zeros((C, n), dtype=np.int64)
         open_ = np.ones((C, n), dtype=bool)
         exists = np.ones((C, 1), dtype=bool)
@@ -106,23 +142,27 @@ def boost(Xb: np.ndarray, y: np.ndarray, w: np.ndarray, params: pd.DataFrame,
         for level in range(max_depth + 1):
             L = 1 << level
             cell = cidx * L + node
+            fit_cell = cell[:, :n_fit]
             # Node totals for every setting: a bincount over (setting, node) only.
-            Gt = np.bincount(cell.ravel(), gm.ravel(), C * L).reshape(C, L)
-            Ht = np.bincount(cell.ravel(), hm.ravel(), C * L).reshape(C, L)
+            Gt = np.bincount(fit_cell.ravel(), gm.ravel(), C * L).reshape(C, L)
+            Ht = np.bincount(fit_cell.ravel(), hm.ravel(), C * L).reshape(C, L)
             # Split search only for settings allowed to grow below this level.
-            grow = np.flatnonzero(depth > level) if B > 1 else np.array([], dtype=np.int64)
+            grow = np.flatnonzero(depth_c > level) if B > 1 else np.array([], dtype=np.int64)
             split = np.zeros((C, L), dtype=bool)
             fbest = np.zeros((C, L), dtype=np.int64)
             bbest = np.zeros((C, L), dtype=np.int64)
             best = np.zeros((C, L))
             if len(grow):
                 Cg = len(grow)
-                cellg = (np.arange(Cg)[:, None] * L + node[grow]) * B
-                gmg, hmg = gm[grow].ravel(), hm[grow].ravel()
+                all_grow = Cg == C
+                node_g = node[:, :n_fit] if all_grow else node[grow, :n_fit]
+                cellg = (np.arange(Cg)[:, None] * L + node_g) * B
+                gmg = (gm if all_grow else gm[grow]).ravel()
+                hmg = (hm if all_grow else hm[grow]).ravel()
                 G = np.empty((Cg, L, F, B))
                 H = np.empty((Cg, L, F, B))
                 for f in range(F):
-                    idx = (cellg + Xb[None, :, f]).ravel()
+                    idx = (cellg + Xb[None, :n_fit, f]).ravel()
                     G[:, :, f, :] = np.bincount(idx, gmg, Cg * L * B).reshape(Cg, L, B)
                     H[:, :, f, :] = np.bincount(idx, hmg, Cg * L * B).reshape(Cg, L, B)
                 GL = np.cumsum(G, -1)[..., :-1]
@@ -130,17 +170,17 @@ def boost(Xb: np.ndarray, y: np.ndarray, w: np.ndarray, params: pd.DataFrame,
                 Gtg, Htg = Gt[grow][:, :, None, None], Ht[grow][:, :, None, None]
                 GR = Gtg - GL
                 HR = Htg - HL
-                a4, l4 = alpha4[grow], lam4[grow]
+                a4, l4 = alpha4c[grow], lam4c[grow]
                 gain = 0.5 * (_score(GL, HL, a4, l4) + _score(GR, HR, a4, l4)
                               - _score(Gtg, Htg, a4, l4))
-                gain = np.where((HL >= mcw[grow]) & (HR >= mcw[grow]), gain, -np.inf)
+                gain = np.where((HL >= mcwc[grow]) & (HR >= mcwc[grow]), gain, -np.inf)
                 flat = gain.reshape(Cg, L, -1)
                 k = flat.argmax(-1)
                 bestg = np.take_along_axis(flat, k[:, :, None], -1)[:, :, 0]
                 split[grow] = (bestg > 0) & exists[grow]
                 fbest[grow], bbest[grow] = k // (B - 1), k % (B - 1)
                 best[grow] = np.where(np.isfinite(bestg), bestg, 0.0)
-            value = -eta * _soft(Gt, alpha) / (Ht + lam)
+            value = -eta_c * _soft(Gt, alpha_c) / (Ht + lam_c)
             if keep_trees:
                 for c in range(C):
                     if t >= n_trees[c]:
@@ -161,17 +201,19 @@ def boost(Xb: np.ndarray, y: np.ndarray, w: np.ndarray, params: pd.DataFrame,
             open_ &= ~leaf_row
             if not open_.any():
                 break
-            gm[leaf_row] = 0.0
-            hm[leaf_row] = 0.0
+            gm[leaf_row[:, :n_fit]] = 0.0
+            hm[leaf_row[:, :n_fit]] = 0.0
             f_row = fbest.ravel()[flat_cell].reshape(C, n)
             b_row = bbest.ravel()[flat_cell].reshape(C, n)
             right = XbT_flat[f_row * n + rows[None, :]] > b_row
             node = 2 * node + right
             exists = np.repeat(split, 2, axis=1)
-        margin += np.where(live, delta, 0.0)
+        margin += delta
+        margin = full
         if (t + 1) in record:
             m = margin if eval_mask is None else margin[:, eval_mask]
             losses[t + 1] = logloss(ymask, m)
+    C = C_all
     node_tables = ([pd.DataFrame(tr, columns=NODE_COLUMNS) for tr in trees] if keep_trees else None)
     return margin, losses, node_tables
 

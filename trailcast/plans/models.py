@@ -288,8 +288,6 @@ def date_split_open_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def _search_group(features: list[str], settings: pd.DataFrame, pos_weight: float,
                   batch: int):
-    record = tuple(sorted(set(SEARCH_GRID["n_trees"])))
-
     def search(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("day", kind="stable")
         held = int(pdf["_heldout"].iloc[0])
@@ -300,16 +298,16 @@ def _search_group(features: list[str], settings: pd.DataFrame, pos_weight: float
         mask = (pdf["fold"] == held).to_numpy()
         w = np.where(mask, 0.0, np.where(y == 1, pos_weight, 1.0))
         shape = [c for c in SETTING_COLUMNS if c != "n_trees"]
-        uniq = cand[shape].drop_duplicates().reset_index(drop=True)
-        uniq["n_trees"] = max(record)
+        # One fit per distinct shape, grown to the most trees any of its candidates needs.
+        uniq = cand.groupby(shape, as_index=False, sort=False)["n_trees"].max()
+        record = tuple(sorted(set(int(v) for v in cand["n_trees"])))
         _, losses, _ = boosting.boost(boosting.to_bins(X, cuts), y, w, uniq, record=record,
                                       eval_mask=mask)
         table = uniq[shape].copy()
         for r in record:
             table[f"_l{r}"] = losses[r]
         merged = cand.merge(table, on=shape, how="left")
-        loss = np.choose(np.searchsorted(record, merged["n_trees"].to_numpy()),
-                         [merged[f"_l{r}"].to_numpy() for r in record])
+        loss = np.array([merged.at[i, f"_l{int(nt)}"] for i, nt in enumerate(merged["n_trees"])])
         return pd.DataFrame({"trail": pdf["trail"].iloc[0], "heldout": held,
                              "candidate_id": merged["candidate_id"].to_numpy(np.int32),
                              "log_loss": loss, "n_val": int(mask.sum())})
