@@ -44,42 +44,44 @@ def merge_posts(state: StatusState, new_posts: DataFrame, batch: int) -> DataFra
     """Merge one batch of raw posts; returns the panel rows this batch rewrote."""
     spark = state.spark
     incoming = P.valid_posts(new_posts).select("post_id", *POST_COLS).dropDuplicates(["post_id"])
-    seen = state.posts.current(before=batch)
+    seen = state.posts.log(before=batch)
     fresh = incoming if seen is None else incoming.join(seen.select("post_id"), "post_id", "left_anti")
     fresh = fresh.checkpoint()
     state.posts.merge(fresh, batch)
-    all_posts = state.posts.current(before=batch + 1)
-    old_panel = state.panel.current(before=batch)
+    posts_log = state.posts.log(before=batch + 1)
 
     old_end = None if seen is None else seen.agg(F.max("day")).first()[0]
-    new_end = all_posts.agg(F.max("day")).first()[0]
+    new_end = posts_log.agg(F.max("day")).first()[0]
     if new_end is None:
         return spark.createDataFrame([], "trail string, day date, status string, label int, posts bigint")
 
     # Trails with new posts: rebuild from their earliest new post day, or from
     # the first day past the old end if that is earlier.
     starts = fresh.groupBy("trail").agg(F.min("day").alias("_d0"))
-    if old_panel is not None and old_end is not None:
-        known = old_panel.where(F.col("day") == F.lit(old_end)).select(
-            "trail", F.lit(True).alias("_known"))
+    at_end = (None if old_end is None else
+              state.panel.current(before=batch, where=lambda log: log.where(F.col("day") == F.lit(old_end))))
+    if at_end is not None:
+        known = at_end.select("trail", F.lit(True).alias("_known"))
         starts = starts.join(known, "trail", "left").select(
             "trail", F.when(F.col("_known"), F.least("_d0", F.date_add(F.lit(old_end), 1)))
             .otherwise(F.col("_d0")).alias("_d0"))
-    touched = all_posts.join(starts, "trail").where(F.col("day") >= F.col("_d0"))
-    daily = P.last_per_day(touched.drop("_d0")).select("trail", "day", "last_status", "posts")
-    if old_panel is not None:
-        carry = (old_panel.join(starts, "trail")
-                 .where(F.col("day") == F.date_sub(F.col("_d0"), 1))
-                 .select("trail", "day", F.col("status").alias("last_status"),
-                         F.lit(0).cast("bigint").alias("posts")))
+    starts = starts.checkpoint()
+    touched = (posts_log.join(starts, "trail").where(F.col("day") >= F.col("_d0"))
+               .drop("_d0", "batch", "_deleted").dropDuplicates(["post_id"]))
+    daily = P.last_per_day(touched).select("trail", "day", "last_status", "posts")
+    before_start = state.panel.current(
+        before=batch, where=lambda log: log.join(starts, "trail")
+        .where(F.col("day") == F.date_sub(F.col("_d0"), 1)).drop("_d0"))
+    if before_start is not None:
+        carry = before_start.select("trail", "day", F.col("status").alias("last_status"),
+                                    F.lit(0).cast("bigint").alias("posts"))
         daily = daily.unionByName(carry)
     rebuilt = P.carry_forward_days(daily, F.lit(new_end)).join(starts, "trail") \
         .where(F.col("day") >= F.col("_d0")).drop("_d0")
     changed = rebuilt
     # Other trails: extend to the new latest day with their last status.
-    if old_panel is not None and old_end is not None and new_end > old_end:
-        tails = (old_panel.where(F.col("day") == F.lit(old_end))
-                 .join(starts, "trail", "left_anti")
+    if at_end is not None and new_end > old_end:
+        tails = (at_end.join(starts, "trail", "left_anti")
                  .select("trail", "status",
                          F.explode(F.sequence(F.date_add(F.lit(old_end), 1), F.lit(new_end)))
                          .alias("day"),
@@ -138,8 +140,9 @@ def refresh_training_rows(state: StatusState, training: KeyedTable, weather: Dat
     rolling frames; rows that no longer qualify (unknown status, or a day
     now without a row) are removed.
     """
-    panel = state.panel.current(before=batch + 1)
-    starts = changed_panel.groupBy("trail").agg(F.min("day").alias("_d0"))
+    starts = changed_panel.groupBy("trail").agg(F.min("day").alias("_d0")).checkpoint()
+    panel = state.panel.current(before=batch + 1,
+                                where=lambda log: log.join(starts.select("trail"), "trail", "left_semi"))
     w_days = sized_broadcast(weather.select("day"))
     before = (panel.join(starts, "trail").where(F.col("day") < F.col("_d0"))
               .join(w_days, "day", "left_semi"))
@@ -151,10 +154,11 @@ def refresh_training_rows(state: StatusState, training: KeyedTable, weather: Dat
     rows = labelled_rows(window_rows, weather).join(starts, "trail") \
         .where(F.col("day") >= F.col("_d0"))
     fresh = rows.select("day", "trail", "target", *FEATURES).checkpoint()
-    old = training.current(before=batch)
+    old = training.current(before=batch, where=lambda log: log.join(starts, "trail")
+                           .where(F.col("day") >= F.col("_d0")).drop("_d0"))
     deletes = None
     if old is not None:
-        stale = old.join(starts, "trail").where(F.col("day") >= F.col("_d0")).select("trail", "day")
+        stale = old.select("trail", "day")
         deletes = stale.join(fresh.select("trail", "day"), ["trail", "day"], "left_anti")
     training.merge(fresh, batch, deletes)
 

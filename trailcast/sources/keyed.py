@@ -45,16 +45,26 @@ class KeyedTable:
         out.withColumn(BATCH, F.lit(int(batch)).cast("long")).write.mode("append") \
             .partitionBy(BATCH).parquet(self.path)
 
-    def current(self, before: int | None = None) -> DataFrame | None:
+    def log(self, before: int | None = None) -> DataFrame | None:
+        """All stored row versions (of batches before ``before``), None if empty."""
+        log = self._log()
+        if log is not None and before is not None:
+            log = log.where(F.col(BATCH) < before)
+        return log
+
+    def current(self, before: int | None = None, where=None) -> DataFrame | None:
         """The current rows: per key the highest batch's version, tombstones dropped.
 
-        With ``before``, the table as it stood before that batch (None if empty).
+        With ``before``, the table as it stood before that batch (None if
+        empty).  ``where`` (a function of the log) may narrow the log by key
+        columns before versions are compared, so only the keys of interest
+        are aggregated.
         """
-        log = self._log()
+        log = self.log(before)
         if log is None:
             return None
-        if before is not None:
-            log = log.where(F.col(BATCH) < before)
+        if where is not None:
+            log = where(log)
         cols = [c for c in log.columns if c not in self.keys + [BATCH]]
         best = log.groupBy(*self.keys).agg(
             F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(BATCH)).alias("_r"))
