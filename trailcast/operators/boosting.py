@@ -271,25 +271,35 @@ def shapley_values(nodes: pd.DataFrame, X: np.ndarray, base: float = 0.0):
     T, M = feat.shape
     leaf = feat < 0
     fsafe = np.where(leaf, 0, feat)
-    xs = X.T[fsafe]                      # trees x nodes x rows
-    goes_left = xs <= thr[:, :, None]
+    # Heap numbering: level lv holds ids 2^lv - 1 .. 2^(lv+1) - 2, and the
+    # children of a node at position j sit at positions 2j and 2j + 1 of the
+    # next level.  Expectations are built level by level from the bottom.
+    depth = int(np.floor(np.log2(M)))
+    ids = [np.arange((1 << lv) - 1, min((1 << (lv + 1)) - 1, M)) for lv in range(depth + 1)]
+    pad = [np.pad(k, (0, (1 << lv) - len(k)), constant_values=0) for lv, k in enumerate(ids)]
+    present = [np.arange(1 << lv) < len(k) for lv, k in enumerate(ids)]
+    # Per level, independent of the subset: routing, cover shares, leaf masks.
+    left, wl, wr, stop = {}, {}, {}, {}
+    for lv in range(depth):
+        k = pad[lv]
+        cl = np.where(present[lv + 1][0::2], cov[:, pad[lv + 1][0::2]], 0.0)
+        cr = np.where(present[lv + 1][1::2], cov[:, pad[lv + 1][1::2]], 0.0)
+        tot = np.where(cl + cr > 0, cl + cr, 1.0)
+        wl[lv], wr[lv] = (cl / tot)[:, :, None], (cr / tot)[:, :, None]
+        left[lv] = X.T[fsafe[:, k]] <= thr[:, k, None]
+        stop[lv] = (leaf[:, k] | ~present[lv][None, :])[:, :, None]
+    bottom = np.broadcast_to(np.where(present[depth], val[:, pad[depth]], 0.0)[:, :, None],
+                             (T, 1 << depth, n))
     v = {}
     for r in range(F + 1):
         for S in itertools.combinations(range(F), r):
-            known = np.isin(fsafe, list(S)) & ~leaf
-            E = np.zeros((T, M, n))
-            for k in range(M - 1, -1, -1):
-                lk, rk = 2 * k + 1, 2 * k + 2
-                if lk >= M:
-                    E[:, k, :] = val[:, k, None]
-                    continue
-                cl = cov[:, lk, None]
-                cr = cov[:, rk, None]
-                tot = np.where(cl + cr > 0, cl + cr, 1.0)
-                avg = (cl * E[:, lk, :] + cr * E[:, rk, :]) / tot
-                follow = np.where(goes_left[:, k, :], E[:, lk, :], E[:, rk, :])
-                inner = np.where(known[:, k, None], follow, avg)
-                E[:, k, :] = np.where(leaf[:, k, None], val[:, k, None], inner)
+            E = bottom
+            for lv in range(depth - 1, -1, -1):
+                k = pad[lv]
+                El, Er = E[:, 0::2, :], E[:, 1::2, :]
+                known = (np.isin(fsafe[:, k], list(S)) & ~leaf[:, k])[:, :, None]
+                inner = np.where(known, np.where(left[lv], El, Er), wl[lv] * El + wr[lv] * Er)
+                E = np.where(stop[lv], val[:, k, None], inner)
             v[frozenset(S)] = E[:, 0, :].sum(0)
     phi = np.zeros((n, F))
     for i in range(F):
