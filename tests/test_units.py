@@ -193,3 +193,13 @@ def test_runs_and_gaps(spark):
     assert runs == [(1, 2), (5, 2), (9, 1)]
     gaps = sorted((r.gap_start.day, r.gap_days) for r in missing_day_runs(days, "k", "day").collect())
     assert gaps == [(3, 2), (7, 2)]
+
+
+def test_panel_since_equals_tail_of_full_panel(spark, data_root):
+    import os
+    from trailcast.sources.tables import read_table
+    posts = read_table(spark, os.path.join(data_root, "odd"), "trail_posts")
+    start = F.to_date(F.lit("2023-06-01"))
+    full = P.daily_status_panel(posts).where(F.col("day") >= start)
+    part = P.daily_status_panel(posts, since=start)
+    assert full.exceptAll(part).count() == 0 and part.exceptAll(full).count() == 0

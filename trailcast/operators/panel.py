@@ -88,14 +88,30 @@ def carry_forward_days(daily: DataFrame, end: Column, key: str = "trail", day: s
         *[F.when(on_posted, F.col(c)).otherwise(F.lit(0)).cast("bigint").alias(c) for c in counts])
 
 
-def daily_status_panel(posts: DataFrame) -> DataFrame:
+def daily_status_panel(posts: DataFrame, since: Column | None = None) -> DataFrame:
     """Trail-by-day panel: per trail every day from its first valid post day to the
     latest valid post day of all trails, with the carried-forward status, its
-    label and the day's distinct post count.  A status never passes between trails."""
+    label and the day's distinct post count.  A status never passes between trails.
+
+    With ``since`` (a date column, e.g. a scalar subquery) only the panel's
+    rows from that day on are built: posts before it are reduced to each
+    trail's last non-null status (one aggregate), which is carried in, so
+    the days before ``since`` are never generated.
+    """
     valid = valid_posts(posts)
     end = valid.select(F.max("day")).scalar()
-    daily = last_per_day(valid)
+    if since is None:
+        daily = last_per_day(valid)
+    else:
+        daily = last_per_day(valid.where(F.col("day") >= since))
+        prior = (valid.where(F.col("day") < since).groupBy("trail")
+                 .agg(latest_non_null("status", "day", "tod", "post_id").alias("last_status"))
+                 .select("trail", F.date_sub(since, 1).alias("day"), "last_status",
+                         F.lit(0).cast("bigint").alias("posts")))
+        daily = daily.unionByName(prior)
     panel = carry_forward_days(daily, end)
+    if since is not None:
+        panel = panel.where(F.col("day") >= since)
     return panel.select("trail", "day", "status", status_label("status").alias("label"), "posts")
 
 

@@ -283,9 +283,14 @@ def outcomes(preds: DataFrame, panel: DataFrame) -> DataFrame:
     return ok.join(labels, ["trail", "forecast_day"], "inner")
 
 
+def outcome_panel(history: DataFrame, posts: DataFrame) -> DataFrame:
+    """The status panel from the first predicted day on (earlier days cannot be joined)."""
+    return P.daily_status_panel(posts, since=history.select(F.min("forecast_day")).scalar())
+
+
 def newest_outcomes(history: DataFrame, posts: DataFrame) -> DataFrame:
     """Newest prediction per trail and day, with its posted outcome."""
-    return outcomes(newest_predictions(history), P.daily_status_panel(posts))
+    return outcomes(newest_predictions(history), outcome_panel(history, posts))
 
 
 def backtest_log_loss(spark: SparkSession, folder: str) -> DataFrame:
@@ -329,7 +334,7 @@ def backtest_by_lead(spark: SparkSession, folder: str) -> DataFrame:
     history = _history(spark, folder)
     rows = distinct_history(history)
     rows = rows.withColumn("lead_days", F.date_diff("forecast_day", "run_date").cast("int"))
-    joined = outcomes(rows, P.daily_status_panel(_posts(spark, folder)))
+    joined = outcomes(rows, outcome_panel(history, _posts(spark, folder)))
     loss = log_loss_by(joined, ["lead_days"], "label", "chance_open")
     auc = roc_auc_by(joined, ["lead_days"], "label", "chance_open")
     return loss.join(auc.select("lead_days", "roc_auc"), "lead_days").select(
