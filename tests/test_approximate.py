@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from trailcast.plans import posts, stations, training
@@ -51,3 +52,21 @@ def test_distinct_trails_within_error(spark, folder):
     assert set(got.index) == set(exact.index)
     err = (got.reindex(exact.index) - exact).abs() / exact
     assert (err <= 0.05).mean() >= 0.95 and err.max() <= 0.15
+
+
+def test_arrival_lag_against_brute_force(spark, folder):
+    got = posts.post_arrival_lag(spark, folder).toPandas().set_index("source")
+    raw = posts._posts(spark, folder).toPandas().drop_duplicates("post_id")
+    day = pd.to_datetime(raw.posted_at.str[:10], format="%Y-%m-%d", errors="coerce")
+    recv = pd.to_datetime(raw.received_at).dt.tz_localize(None).dt.normalize()
+    raw["lag"] = (recv - day).dt.days
+    raw = raw[raw.lag.notna()]
+    for src, g in raw.groupby("source"):
+        row = got.loc[src]
+        vals = np.sort(g.lag.to_numpy())
+        n = len(vals)
+        assert row.posts == n and row.max_lag_days == vals[-1]
+        assert abs(row.late_share - (vals >= 2).mean()) < 1e-12
+        for q, col in [(0.5, "p50_lag_days"), (0.95, "p95_lag_days"), (0.99, "p99_lag_days")]:
+            pos = np.flatnonzero(vals == row[col]) + 1
+            assert len(pos) and np.any(np.abs(pos - q * n) <= 0.01 * n + 1)

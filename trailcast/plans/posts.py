@@ -123,6 +123,29 @@ def approx_distinct_trails_per_day(spark: SparkSession, folder: str) -> DataFram
     return approx_distinct_trails(_posts(spark, folder))
 
 
+def arrival_lag(posts: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per source: distinct dated posts, days between post day and arrival (UTC
+    day of ``received_at``) as median, 95th and 99th percentile (approximate,
+    merged map-side) and maximum, and the share arriving two or more days late.
+    The maximum bounds the late-data allowance a stream of the feed needs."""
+    per_post = posts.groupBy("post_id").agg(
+        F.any_value("source").alias("source"),
+        F.any_value(F.date_diff(utc_day("received_at"), to_day("posted_at"))).alias("lag"))
+    dated = per_post.where(F.col("lag").isNotNull())
+    q = F.percentile_approx("lag", [0.5, 0.95, 0.99], accuracy)
+    out = dated.groupBy("source").agg(
+        F.count(F.lit(1)).alias("posts"), q.alias("_q"), F.max("lag").alias("max_lag_days"),
+        F.avg((F.col("lag") >= 2).cast("double")).alias("late_share"))
+    return out.select("source", "posts", F.col("_q")[0].alias("p50_lag_days"),
+                      F.col("_q")[1].alias("p95_lag_days"), F.col("_q")[2].alias("p99_lag_days"),
+                      F.col("max_lag_days").cast("int").alias("max_lag_days"), "late_share")
+
+
+def post_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """How many days posts take to arrive, per source."""
+    return arrival_lag(_posts(spark, folder))
+
+
 # ---------------------------------------------------------------- daily status
 
 def last_status_per_day(spark: SparkSession, folder: str) -> DataFrame:
