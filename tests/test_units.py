@@ -203,3 +203,31 @@ def test_panel_since_equals_tail_of_full_panel(spark, data_root):
     full = P.daily_status_panel(posts).where(F.col("day") >= start)
     part = P.daily_status_panel(posts, since=start)
     assert full.exceptAll(part).count() == 0 and part.exceptAll(full).count() == 0
+
+
+def test_fetch_json_calls_the_given_fetcher_and_snapshot_is_reused(spark):
+    import tempfile
+    from trailcast.plans.sites import request_plan
+    from trailcast.sources.fetch import daily_snapshot, fetch_json
+
+    sites = spark.createDataFrame([("A", 39.0, -84.0), ("B", None, None)],
+                                  "trail string, latitude double, longitude double")
+    requests = request_plan(sites, "2023-09-25")
+
+    def fake_fetcher(req):
+        # A made-up service answer: echoes the request.
+        return f'{{"trail": "{req["trail"]}", "kind": "{req["kind"]}"}}'
+
+    got = fetch_json(requests, fake_fetcher, partitions=3).collect()
+    assert len(got) == 8 and {r.trail for r in got} == {"A"}
+    assert all(r.payload.startswith('{"trail": "A"') for r in got)
+    path = tempfile.mkdtemp(prefix="trailcast-test-") + "/as_of=2023-09-25"
+    calls = []
+
+    def build():
+        calls.append(1)
+        return fetch_json(requests, fake_fetcher)
+
+    first = daily_snapshot(spark, path, build).count()
+    second = daily_snapshot(spark, path, build).count()
+    assert first == second == 8 and len(calls) == 1
