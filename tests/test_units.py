@@ -231,3 +231,18 @@ def test_fetch_json_calls_the_given_fetcher_and_snapshot_is_reused(spark):
     first = daily_snapshot(spark, path, build).count()
     second = daily_snapshot(spark, path, build).count()
     assert first == second == 8 and len(calls) == 1
+
+
+def test_csv_reader_binds_by_name_and_drops_index(spark):
+    import tempfile
+    from pyspark.sql import types as T
+    from trailcast.sources.tables import read_csv
+
+    path = tempfile.mkdtemp(prefix="trailcast-test-") + "/sites.csv"
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("\ufeffTrail,Longitude,Latitude\nRidge Loop,-84.1,39.3\nCreek Run,-83.9,39.5\n")
+    schema = T.StructType([T.StructField("Trail", T.StringType()),
+                           T.StructField("Latitude", T.DoubleType()),
+                           T.StructField("Longitude", T.DoubleType())])
+    rows = read_csv(spark, path, schema).orderBy("Trail").collect()
+    assert [tuple(r) for r in rows] == [("Creek Run", 39.5, -83.9), ("Ridge Loop", 39.3, -84.1)]

@@ -16,7 +16,7 @@ from trailcast.functions.report import (cell_text, confidence_class, floor_to, g
 from trailcast.operators import panel as P
 from trailcast.plans.posts import _PANEL_SQL
 from trailcast.operators.metrics import log_loss_by, roc_auc_by
-from trailcast.operators.relational import filter_keys, newest_per_key
+from trailcast.operators.relational import filter_keys, newest_per_key, sized_broadcast
 from trailcast.session import run_dir
 from trailcast.sources.tables import read_table
 
@@ -237,7 +237,7 @@ def append_history(spark: SparkSession, preds: DataFrame, path: str) -> str:
         stored = None
     if stored is not None:
         dates = rows.select("run_date").distinct()
-        seen = stored.join(F.broadcast(dates), "run_date", "left_semi").select(*HISTORY_KEYS)
+        seen = stored.join(sized_broadcast(dates), "run_date", "left_semi").select(*HISTORY_KEYS)
         rows = rows.join(seen, HISTORY_KEYS, "left_anti")
     rows.write.mode("append").partitionBy("run_date").parquet(path)
     return path
