@@ -143,11 +143,12 @@ def _boost(Xb: np.ndarray, y: np.ndarray, w: np.ndarray, params: pd.DataFrame,
             L = 1 << level
             cell = cidx * L + node
             fit_cell = cell[:, :n_fit]
-            # Node totals for every setting: a bincount over (setting, node) only.
-            Gt = np.bincount(fit_cell.ravel(), gm.ravel(), C * L).reshape(C, L)
-            Ht = np.bincount(fit_cell.ravel(), hm.ravel(), C * L).reshape(C, L)
             # Split search only for settings allowed to grow below this level.
             grow = np.flatnonzero(depth_c > level) if B > 1 else np.array([], dtype=np.int64)
+            if len(grow) < C:
+                # Node totals: a bincount over (setting, node) only.
+                Gt = np.bincount(fit_cell.ravel(), gm.ravel(), C * L).reshape(C, L)
+                Ht = np.bincount(fit_cell.ravel(), hm.ravel(), C * L).reshape(C, L)
             split = np.zeros((C, L), dtype=bool)
             fbest = np.zeros((C, L), dtype=np.int64)
             bbest = np.zeros((C, L), dtype=np.int64)
@@ -165,6 +166,10 @@ def _boost(Xb: np.ndarray, y: np.ndarray, w: np.ndarray, params: pd.DataFrame,
                     idx = (cellg + Xb[None, :n_fit, f]).ravel()
                     G[:, :, f, :] = np.bincount(idx, gmg, Cg * L * B).reshape(Cg, L, B)
                     H[:, :, f, :] = np.bincount(idx, hmg, Cg * L * B).reshape(Cg, L, B)
+                if Cg == C:
+                    # Every setting grows: node totals are any feature's histogram sum.
+                    Gt = G[:, :, 0, :].sum(-1)
+                    Ht = H[:, :, 0, :].sum(-1)
                 GL = np.cumsum(G, -1)[..., :-1]
                 HL = np.cumsum(H, -1)[..., :-1]
                 Gtg, Htg = Gt[grow][:, :, None, None], Ht[grow][:, :, None, None]
@@ -197,7 +202,8 @@ def _boost(Xb: np.ndarray, y: np.ndarray, w: np.ndarray, params: pd.DataFrame,
             flat_cell = cell.ravel()
             split_row = split.ravel()[flat_cell].reshape(C, n)
             leaf_row = open_ & ~split_row
-            delta += np.where(leaf_row, value.ravel()[flat_cell].reshape(C, n), 0.0)
+            hit = np.flatnonzero(leaf_row)
+            delta.ravel()[hit] += value.ravel()[flat_cell[hit]]
             open_ &= ~leaf_row
             if not open_.any():
                 break
