@@ -18,6 +18,7 @@ from trailcast.plans.sites import forecastable_sites
 from trailcast.plans.training import training_set
 from trailcast.session import run_dir, tables_root
 from trailcast.sources.fetch import daily_snapshot
+from trailcast.sources.sinks import write_run_table
 from trailcast.sources.tables import read_table
 
 
@@ -67,7 +68,7 @@ def fetch_weather_snapshot(spark: SparkSession, folder: str, as_of: str = RUN_DA
 def run_daily(spark: SparkSession, folder: str, history_path: str, as_of: str = RUN_DAY,
               run_ts: str | None = None, retrain: bool = False,
               models: DataFrame | None = None, excluded=None) -> DataFrame:
-    """One daily run; returns the outlook cells for ``as_of``.
+    """One daily run; publishes the outlook matrix and returns the outlook cells for ``as_of``.
 
     Scores with ``models`` when given, else fits (or with ``retrain``, tunes)
     models on the training table first.  Predictions carry ``run_ts``
@@ -88,7 +89,9 @@ def run_daily(spark: SparkSession, folder: str, history_path: str, as_of: str =
         F.to_timestamp_ntz(F.lit(run_ts)).alias("run_ts"),
         F.to_date(F.lit(run_ts)).alias("run_date"))
     append_history(spark, preds, history_path)
-    return outlook(spark.read.parquet(history_path), as_of, excluded)
+    cells = outlook(spark.read.parquet(history_path), as_of, excluded)
+    write_run_table(spark, pivot_outlook(cells), "published_outlook")
+    return cells
 
 
 def daily_forecast_run(spark: SparkSession, folder: str, as_of: str = RUN_DAY) -> DataFrame:
