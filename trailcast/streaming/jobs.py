@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from trailcast.functions.labels import status_label
 from trailcast.operators.panel import latest_non_null, valid_posts
 from trailcast.schemas import RAW_TABLES
-from trailcast.session import run_dir
+from trailcast.session import prepare, run_dir
 from trailcast.sources import payloads
 from trailcast.sources.keyed import KeyedTable
 from trailcast.sources.tables import table_path
@@ -25,6 +25,7 @@ def read_stream(spark: SparkSession, folder: str, name: str,
     they appear; a single file is watched through its folder with a name
     filter.
     """
+    prepare(spark)
     path = table_path(folder, name)
     reader = spark.readStream.schema(RAW_TABLES[name])
     if max_files:
