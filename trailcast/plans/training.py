@@ -12,7 +12,6 @@ from trailcast.functions.dates import as_date
 from trailcast.functions.labels import OPEN_STATUSES, CLOSED_STATUSES, heavy_rain, status_label
 from trailcast.functions.weather import total_precip
 from trailcast.operators import panel as P
-from trailcast.operators.metrics import class_ratio_by
 from trailcast.operators.relational import sized_broadcast
 from trailcast.plans.posts import _PANEL_SQL
 from trailcast.sources.sinks import write_run_table

@@ -6,7 +6,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from trailcast.functions.labels import status_label
 from trailcast.operators.panel import latest_non_null, valid_posts
