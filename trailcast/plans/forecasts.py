@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailcast.functions.dates import as_date, utc_day
+from trailcast.operators.metrics import roc_auc_by
 from trailcast.operators.relational import newest_per_key, union_prefer
 from trailcast.operators.rolling import rolling_columns
+from trailcast.plans.predictions import _AUC_SQL
 from trailcast.plans.sites import forecastable_sites
 from trailcast.sources import payloads
 from trailcast.sources.sinks import write_run_table
@@ -272,3 +274,38 @@ SELECT fl.trail, fl.day, lead_days, v.r AS forecast_rain_in, v.e AS expected_rai
        observed_rain_in, v.e - observed_rain_in AS error
 FROM fl JOIN ob ON fl.trail = ob.trail AND fl.day = ob.day
 """
+
+
+WET_DAY_INCHES = 0.1
+
+
+def skill_by_lead(errors: DataFrame, wet: float = WET_DAY_INCHES) -> DataFrame:
+    """Per forecast lead: compared days, share observed wet (rain of ``wet`` inches or
+    more), mean absolute error of expected rain, and ROC AUC of expected rain
+    against wet days (exact, ties half)."""
+    rows = errors.withColumn("wet", (F.col("observed_rain_in") >= wet).cast("int"))
+    rows = rows.where(F.col("expected_rain_in").isNotNull())
+    stats = rows.groupBy("lead_days").agg(
+        F.count(F.lit(1)).alias("days"), F.avg("wet").alias("wet_share"),
+        F.avg(F.abs("error")).alias("mean_abs_error"))
+    auc = roc_auc_by(rows.withColumn("_score", F.col("expected_rain_in") / F.lit(10.0)),
+                     ["lead_days"], "wet", "_score")
+    return stats.join(auc.select("lead_days", "roc_auc"), "lead_days", "left")
+
+
+def forecast_skill_by_lead(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the chance-weighted forecast rain ranks wet days, by days ahead."""
+    return skill_by_lead(rain_error(_forecasts(spark, folder), _summaries(spark, folder)))
+
+
+FORECAST_SKILL_BY_LEAD_SQL = f"""
+WITH e AS ({FORECAST_RAIN_ERROR_SQL}),
+j AS (SELECT lead_days, expected_rain_in AS p, (observed_rain_in >= 0.1)::INT AS label, error
+      FROM e WHERE expected_rain_in IS NOT NULL),
+{_AUC_SQL.format(k="lead_days")},
+s AS (SELECT lead_days, count(*)::BIGINT AS days, avg(label) AS wet_share,
+             avg(abs(error)) AS mean_abs_error FROM j GROUP BY lead_days)
+SELECT s.lead_days, days, wet_share, mean_abs_error,
+       CASE WHEN positives * negatives > 0 THEN coalesce(wins, 0) / (positives * negatives) END AS roc_auc
+FROM s JOIN cnt c ON s.lead_days = c.lead_days LEFT JOIN auc a ON s.lead_days = a.lead_days
+"""
