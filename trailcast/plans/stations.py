@@ -18,8 +18,22 @@ COMPLETENESS_MEASURES = ["awnd", "prcp", "snow", "tmax"]
 
 
 def distinct_station_rows(station_daily: DataFrame) -> DataFrame:
-    """One row per (station, obs_date), NaN read as NULL.  Repeated rows are copies."""
-    return with_nan_as_null(station_daily.dropDuplicates(["station", "obs_date"]))
+    """One row per (station, obs_date), NaN read as NULL.
+
+    Repeated rows are copies; should two rows of one station and day still
+    differ, the one with the fewest missing measures wins, then the larger
+    values in column order, so the pick never depends on row order.
+    """
+    rows = with_nan_as_null(station_daily)
+    low = F.lit(-1.0e308)
+    missing = sum((F.col(m).isNull().cast("int") for m in MEASURES[1:]),
+                  F.col(MEASURES[0]).isNull().cast("int"))
+    order = F.struct(-missing, F.coalesce("name", F.lit("")),
+                     *[F.coalesce(F.col(m), low) for m in MEASURES])
+    cols = ["name"] + MEASURES
+    best = rows.groupBy("station", "obs_date").agg(
+        F.max_by(F.struct(*cols), order).alias("_r"))
+    return best.select("station", "_r.name", "obs_date", *[f"_r.{m}" for m in MEASURES])
 
 
 def _stations(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,15 +41,31 @@ def _stations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 _DISTINCT_SQL = """
+sn AS (
+  SELECT station, name, obs_date,
+         CASE WHEN isnan(awnd::VARCHAR::DOUBLE) THEN NULL ELSE awnd END AS awnd,
+         CASE WHEN isnan(prcp::VARCHAR::DOUBLE) THEN NULL ELSE prcp END AS prcp,
+         CASE WHEN isnan(snow::VARCHAR::DOUBLE) THEN NULL ELSE snow END AS snow,
+         CASE WHEN isnan(tavg::VARCHAR::DOUBLE) THEN NULL ELSE tavg END AS tavg,
+         CASE WHEN isnan(tmax::VARCHAR::DOUBLE) THEN NULL ELSE tmax END AS tmax,
+         CASE WHEN isnan(tmin::VARCHAR::DOUBLE) THEN NULL ELSE tmin END AS tmin
+  FROM station_daily),
+sk AS (
+  SELECT *, {'m': -((awnd IS NULL)::INT + (prcp IS NULL)::INT + (snow IS NULL)::INT
+                    + (tavg IS NULL)::INT + (tmax IS NULL)::INT + (tmin IS NULL)::INT),
+             'n': coalesce(name, ''), 'a': coalesce(awnd, -1e308), 'p': coalesce(prcp, -1e308),
+             's': coalesce(snow, -1e308), 'v': coalesce(tavg, -1e308),
+             'x': coalesce(tmax, -1e308), 'i': coalesce(tmin, -1e308)} AS k
+  FROM sn),
+sr AS (
+  SELECT station, obs_date,
+         arg_max({'name': name, 'awnd': awnd, 'prcp': prcp, 'snow': snow, 'tavg': tavg,
+                  'tmax': tmax, 'tmin': tmin}, k) AS r
+  FROM sk GROUP BY station, obs_date),
 sd AS (
-  SELECT station, any_value(name) AS name, obs_date,
-         any_value(CASE WHEN isnan(awnd::VARCHAR::DOUBLE) THEN NULL ELSE awnd END) AS awnd,
-         any_value(CASE WHEN isnan(prcp::VARCHAR::DOUBLE) THEN NULL ELSE prcp END) AS prcp,
-         any_value(CASE WHEN isnan(snow::VARCHAR::DOUBLE) THEN NULL ELSE snow END) AS snow,
-         any_value(CASE WHEN isnan(tavg::VARCHAR::DOUBLE) THEN NULL ELSE tavg END) AS tavg,
-         any_value(CASE WHEN isnan(tmax::VARCHAR::DOUBLE) THEN NULL ELSE tmax END) AS tmax,
-         any_value(CASE WHEN isnan(tmin::VARCHAR::DOUBLE) THEN NULL ELSE tmin END) AS tmin
-  FROM station_daily GROUP BY station, obs_date)"""
+  SELECT station, r.name AS name, obs_date, r.awnd AS awnd, r.prcp AS prcp, r.snow AS snow,
+         r.tavg AS tavg, r.tmax AS tmax, r.tmin AS tmin
+  FROM sr)"""
 
 
 def weather_table(station_daily: DataFrame) -> DataFrame:
@@ -269,3 +299,39 @@ def wet_day_quantiles(rows: DataFrame, accuracy: int = 10_000) -> DataFrame:
 def station_precip_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate wet-day rain percentiles per station."""
     return wet_day_quantiles(_stations(spark, folder))
+
+
+def daily_best_station(rows: DataFrame) -> DataFrame:
+    """Per observation day, the reporting station with the fewest NULLs among the
+    judged measures (ties: smallest name, then station id), with its rain and
+    maximum temperature.  One aggregate per day, no global sort."""
+    nulls = sum((F.col(m).isNull().cast("int") for m in COMPLETENESS_MEASURES[1:]),
+                F.col(COMPLETENESS_MEASURES[0]).isNull().cast("int"))
+    per = rows.select("obs_date", "station", "name", "prcp", "tmax", nulls.alias("nulls"))
+    best = per.groupBy("obs_date").agg(
+        F.count(F.lit(1)).alias("stations"),
+        F.min_by(F.struct("station", "name", "nulls", "prcp", "tmax"),
+                 F.struct("nulls", "name", "station")).alias("_b"))
+    return best.select("obs_date", "stations", "_b.station", "_b.name",
+                       F.col("_b.nulls").cast("int").alias("nulls"), "_b.prcp", "_b.tmax")
+
+
+def fallback_station_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """The most complete reporting station of each day: the source for days the
+    training station misses."""
+    return daily_best_station(_stations(spark, folder))
+
+
+FALLBACK_STATION_BY_DAY_SQL = f"""
+WITH {_DISTINCT_SQL},
+n AS (SELECT *, ((awnd IS NULL)::INT + (prcp IS NULL)::INT + (snow IS NULL)::INT
+                 + (tmax IS NULL)::INT) AS nulls FROM sd),
+b AS (
+  SELECT obs_date, count(*)::BIGINT AS stations,
+         arg_min({{'station': station, 'name': name, 'nulls': nulls, 'prcp': prcp, 'tmax': tmax}},
+                 {{'n': nulls, 'm': name, 's': station}}) AS r
+  FROM n GROUP BY obs_date)
+SELECT obs_date, stations, r.station AS station, r.name AS name, r.nulls::INT AS nulls,
+       r.prcp AS prcp, r.tmax AS tmax
+FROM b
+"""

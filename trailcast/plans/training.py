@@ -15,7 +15,8 @@ from trailcast.operators import panel as P
 from trailcast.operators.relational import sized_broadcast
 from trailcast.plans.posts import _PANEL_SQL
 from trailcast.sources.sinks import write_run_table
-from trailcast.sources.tables import read_table, with_nan_as_null
+from trailcast.plans.stations import _DISTINCT_SQL, distinct_station_rows
+from trailcast.sources.tables import read_table
 
 TRAINING_STATION = "ZZW00093001"
 FEATURES = ["prcp", "prcp_3d", "prcp_5d", "tmax_5d"]
@@ -31,7 +32,7 @@ def station_weather(station_daily: DataFrame, station: str,
     rows = station_daily.where(F.col("station") == station)
     if cutoff is not None:
         rows = rows.where(F.col("obs_date") < as_date(cutoff))
-    rows = with_nan_as_null(rows.dropDuplicates(["obs_date"]), ["prcp", "snow", "tmax", "awnd"])
+    rows = distinct_station_rows(rows)
     return rows.select(
         F.col("obs_date").alias("day"),
         total_precip(F.col("prcp").cast(EXACT), F.col("snow").cast(EXACT)).alias("prcp"),
@@ -100,11 +101,10 @@ def build_training_set(spark: SparkSession, folder: str, station: str = TRAINING
 
 _TRAINING_SQL = f"""
 {_PANEL_SQL},
+{_DISTINCT_SQL},
 w AS (
-  SELECT obs_date AS day,
-         any_value(prcp)::DECIMAL(24,6) + any_value(snow)::DECIMAL(24,6) AS prcp,
-         any_value(CASE WHEN isnan(tmax::VARCHAR::DOUBLE) THEN NULL ELSE tmax END) AS tmax
-  FROM station_daily WHERE station = 'ZZW00093001' GROUP BY obs_date),
+  SELECT obs_date AS day, prcp::DECIMAL(24,6) + snow::DECIMAL(24,6) AS prcp, tmax
+  FROM sd WHERE station = 'ZZW00093001'),
 j AS (SELECT l.day, l.trail, l.status, w.prcp, w.tmax FROM labelled l JOIN w ON l.day = w.day),
 f AS (
   SELECT day, trail, status,
