@@ -245,3 +245,27 @@ def test_csv_reader_binds_by_name_and_drops_index(spark):
                            T.StructField("Longitude", T.DoubleType())])
     rows = read_csv(spark, path, schema).orderBy("Trail").collect()
     assert [tuple(r) for r in rows] == [("Creek Run", 39.5, -83.9), ("Ridge Loop", 39.3, -84.1)]
+
+
+def test_grid_fill_and_relational_helpers(spark):
+    from trailcast.operators import relational as R
+
+    df = spark.createDataFrame([("A", d("2023-01-02"), "x"), ("B", d("2023-01-04"), None),
+                                ("B", d("2023-01-05"), "y")], "k string, day date, v string")
+    assert [r.day.day for r in P.date_spine(df).orderBy("day").collect()] == [2, 3, 4, 5]
+    grid = {(r.k, r.day.day) for r in P.key_day_grid(df, "k").collect()}
+    assert len(grid) == 8 and ("B", 2) in grid
+    own = {(r.k, r.day.day) for r in P.key_day_grid(df, "k", per_key=True).collect()}
+    assert own == {("A", 2), ("A", 3), ("A", 4), ("A", 5), ("B", 4), ("B", 5)}
+    full = P.key_day_grid(df, "k").join(df, ["k", "day"], "left")
+    filled = {(r.k, r.day.day): r.v for r in P.forward_fill(full, "k", ["day"], ["v"]).collect()}
+    assert filled[("A", 5)] == "x" and filled[("B", 4)] is None and filled[("B", 5)] == "y"
+    assert R.select_existing(df, ["v", "nope", "k"]).columns == ["v", "k"]
+    assert "value" in R.rename(df, {"v": "value", "nope": "x"}).columns
+    assert R.filter_keys(df, "k", include=["B"], exclude=["A"]).count() == 2
+    assert R.filter_days(df, "day", "2023-01-03", "2023-01-05").count() == 1
+    assert [r.k for r in R.rows_at_latest(df, "day").collect()] == ["B"]
+    first = R.first_per_key(df, ["k"], [F.col("day").desc()]).collect()
+    assert sorted((r.k, r.day.day) for r in first) == [("A", 2), ("B", 5)]
+    assert [r.day.day for r in R.top_n(df, 2, F.col("day").desc()).collect()] == [5, 4]
+    assert R.union_all(df, df.drop("v")).where(F.col("v").isNull()).count() == 4
