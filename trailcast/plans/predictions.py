@@ -129,6 +129,12 @@ def outlook_matrix(spark: SparkSession, folder: str, as_of: str = "2023-09-20",
     return pivot_outlook(current_outlook(spark, folder, as_of, excluded))
 
 
+OUTLOOK_MATRIX_SQL = f"""
+WITH cells AS ({CURRENT_OUTLOOK_SQL})
+PIVOT (SELECT forecast_day AS day, trail, pct FROM cells) ON trail USING max(pct) GROUP BY day
+"""
+
+
 def blend(history: DataFrame) -> DataFrame:
     """Mean chance per trail and forecast day over its distinct runs with a number."""
     runs = distinct_history(history)
