@@ -10,11 +10,15 @@ stored as a long table with one row per (trail, tree, node).
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import itertools
 import random
+import time
+import uuid
 
 import numpy as np
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +29,7 @@ from trailcast.operators import boosting
 from trailcast.operators.metrics import log_loss_by, roc_auc_by
 from trailcast.plans.forecasts import RUN_DAY, scoring_features
 from trailcast.plans.training import FEATURES, class_ratios, training_set
-from trailcast.session import ship_package
+from trailcast.session import ship_package, tables_root
 from trailcast.sources.sinks import write_run_table, write_table
 from trailcast.sources.tables import read_table
 
@@ -462,19 +466,42 @@ def retrain(spark: SparkSession, train: DataFrame, n_candidates: int = N_CANDIDA
             "shap_summary": rank_by_contribution(shapley_by_key(fit_rows, models))}
 
 
+def _retrain_root(spark: SparkSession, folder: str) -> str:
+    tag = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
+    return f"{tables_root(spark)}/retrain/{tag}"
+
+
 def train_site_models(spark: SparkSession, folder: str) -> DataFrame:
-    """Retrain end to end; store models, settings, scorecard and explanations;
-    return the per-trail summary."""
+    """Retrain end to end; store models, settings, scorecard and explanations in a
+    new run folder (its ``done`` table, written last, marks it complete); return
+    the per-trail summary."""
     out = retrain(spark, _train_table(spark, folder))
-    for name in ["models", "best", "importance", "shap_summary"]:
-        write_run_table(spark, out[name], f"retrain_{name}")
-    _, card = write_run_table(spark, out["scorecard"], "retrain_scorecard")
+    run = f"{_retrain_root(spark, folder)}/run-{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}" \
+          f"-{uuid.uuid4().hex[:12]}"
+    for name in ["models", "best", "importance", "shap_summary", "scorecard"]:
+        write_table(out[name], f"{run}/{name}")
+    write_table(spark.range(1).select(F.lit(run).alias("run")), f"{run}/done")
+    card = spark.read.parquet(f"{run}/scorecard")
     best = out["best"].select("trail", "candidate_id", "cv_log_loss", *SETTING_COLUMNS)
     return card.join(best, "trail", "left")
 
 
+def stored_retrain(spark: SparkSession, folder: str) -> str | None:
+    """Folder of the newest completed retrain of ``folder``'s tables, if any."""
+    try:
+        done = spark.read.parquet(f"{_retrain_root(spark, folder)}/*/done")
+    except AnalysisException:
+        return None
+    row = done.agg(F.max("run")).first()
+    return row[0] if row else None
+
+
 def model_scorecard(spark: SparkSession, folder: str) -> DataFrame:
-    """Per trail: validation log loss, its grade and colour, and test ROC AUC of the tuned model."""
-    card = retrain(spark, _train_table(spark, folder))["scorecard"]
+    """Per trail: validation log loss, its grade and colour, and test ROC AUC of the
+    tuned model.  Read from the newest stored retrain of these tables; retrains
+    (the full search) only when none is stored."""
+    run = stored_retrain(spark, folder)
+    card = (spark.read.parquet(f"{run}/scorecard") if run
+            else retrain(spark, _train_table(spark, folder))["scorecard"])
     return card.select("trail", "log_loss_val", "log_loss_2dp", "grade", "grade_color",
                        "roc_auc_test").orderBy(F.col("log_loss_2dp").desc())
