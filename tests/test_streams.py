@@ -88,3 +88,11 @@ def test_history_append_is_idempotent(spark, data_root):
     keys = ["trail", "forecast_day", "run_ts"]
     assert stored.count() == stored.select(*keys).distinct().count() == \
         hist.select(*keys).distinct().count()
+
+
+def test_bounded_state_streams_match_batch_within_the_allowance(spark, data_root):
+    src = os.path.join(data_root, "sf0.001")
+    hist = read_table(spark, src, "prediction_history")
+    _same(S.current_predictions_stream(spark, src, late_days=20), newest_predictions(hist))
+    posts = read_table(spark, src, "trail_posts")
+    _same(S.daily_status_stream(spark, src, late_days=60), P.last_status_per_day(posts))
