@@ -96,3 +96,23 @@ def test_bounded_state_streams_match_batch_within_the_allowance(spark, data_root
     _same(S.current_predictions_stream(spark, src, late_days=20), newest_predictions(hist))
     posts = read_table(spark, src, "trail_posts")
     _same(S.daily_status_stream(spark, src, late_days=60), P.last_status_per_day(posts))
+
+
+def test_second_daily_run_supersedes_the_first(spark, data_root):
+    import datetime as dt
+    from trailcast.plans import daily, models
+    from trailcast.plans.training import training_set
+
+    src = os.path.join(data_root, "sf0.001")
+    history = os.path.join(tempfile.mkdtemp(prefix="trailcast-test-"), "history")
+    train = training_set(read_table(spark, src, "trail_posts"), read_table(spark, src, "station_daily"))
+    shallow = models.fit_by_key(train, {**models.DEFAULT_SETTING, "max_depth": 2, "n_trees": 20})
+    deep = models.fit_by_key(train, models.DEFAULT_SETTING)
+    first = daily.run_daily(spark, src, history, "2023-09-25", "2023-09-25 08:00:00", models=shallow)
+    second = daily.run_daily(spark, src, history, "2023-09-25", "2023-09-25 09:00:00", models=deep)
+    later = dt.datetime(2023, 9, 25, 9)
+    rows = second.collect()
+    assert rows and all(r.run_ts == later for r in rows)
+    stored = spark.read.parquet(history)
+    assert stored.where(F.col("run_ts") == dt.datetime(2023, 9, 25, 8)).count() == first.count()
+    assert stored.count() == 2 * len(rows)
