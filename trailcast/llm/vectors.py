@@ -103,7 +103,7 @@ def _linked(table: pa.Table, threshold: float) -> pa.RecordBatch:
 
 
 def near_vectors(df: DataFrame, key: str = "vec_id", vector: str = "embedding", group: str = "label",
-                 threshold: float = 0.98, recall: float = 0.999) -> DataFrame:
+                 threshold: float = 0.98, recall: float = 0.9999) -> DataFrame:
     """``key``, ``n_links`` and ``component_id`` (smallest key reachable) of every row.
 
     Rows of the same group link if their cosine, in double precision, is at least
