@@ -88,19 +88,17 @@ def openssh_private_key(data: bytes) -> int:
     """Length of the OpenSSH private key that ``data`` starts with, 0 if it is none."""
     at = len(b"openssh-key-v1\0")
 
-    def number() -> int:
-        nonlocal at
-        value = int.from_bytes(data[at:at + 4], "big") if at + 4 <= len(data) else len(data)
-        at += 4
-        return value
+    def number(at: int) -> int:
+        return int.from_bytes(data[at:at + 4], "big") if at + 4 <= len(data) else len(data)
 
     for _ in range(3):  # cipher, key derivation and its options
-        at += number()
-    keys = number()
+        at += 4 + number(at)
+    keys = number(at)
+    at += 4
     if not 1 <= keys <= 16:
         return 0
     for _ in range(keys + 1):  # public keys, then the private part
-        at += number()
+        at += 4 + number(at)
     return at if at <= len(data) else 0
 
 

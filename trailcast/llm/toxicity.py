@@ -28,7 +28,7 @@ SLOTS = 1 << 20
 WIDTHS = (1, 2, 3)
 FILTERS = 8  # per width
 DIMENSIONS = 8
-GAP = max(WIDTHS) - 1  # empty words between texts, so that no window spans two
+GAP = max(WIDTHS)  # empty words behind each text, so that no window spans two
 
 # Frequent function words that tell the languages apart.
 FUNCTION_WORDS = {
