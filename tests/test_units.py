@@ -269,3 +269,34 @@ def test_grid_fill_and_relational_helpers(spark):
     assert sorted((r.k, r.day.day) for r in first) == [("A", 2), ("B", 5)]
     assert [r.day.day for r in R.top_n(df, 2, F.col("day").desc()).collect()] == [5, 4]
     assert R.union_all(df, df.drop("v")).where(F.col("v").isNull()).count() == 4
+
+
+def test_forecasts_without_entries_are_rejected(spark):
+    from trailcast.sources.payloads import parse_forecasts
+    raw = spark.createDataFrame([(1, "a", None, '{"daily": []}'), (2, "a", None, "no json"), (3, "a", None, None)],
+                                "fetch_id long, trail string, fetched_at timestamp, payload string")
+    rows, rejects = parse_forecasts(raw)
+    assert rows.count() == 0 and {r.fetch_id for r in rejects.collect()} == {1, 2, 3}
+
+
+def test_stream_reads_a_folder_table_by_uri(spark, data_root, tmp_path):
+    from trailcast.streaming.jobs import daily_status_stream
+    source = spark.read.parquet(f"{data_root}/sf0.001/trail_posts.parquet").limit(500)
+    source.write.parquet(str(tmp_path / "trail_posts.parquet"))
+    assert daily_status_stream(spark, f"file://{tmp_path}").count() > 0
+
+
+def test_cut_points_do_not_depend_on_the_number_of_rows():
+    import numpy as np
+    from trailcast.operators.boosting import make_cuts
+    values = np.array([0.0, 0.02, 1.1, np.nan])
+    assert make_cuts(values).tolist() == make_cuts(np.repeat(values, 500)).tolist()
+
+
+def test_training_weather_of_the_most_complete_station(spark, data_root):
+    from trailcast.plans.stations import most_complete_station
+    from trailcast.plans.training import station_weather
+    folder = f"{data_root}/sf0.001"
+    rows = spark.read.parquet(f"{folder}/station_daily.parquet")
+    best = most_complete_station(spark, folder).first().station
+    assert station_weather(rows, None).count() == station_weather(rows, best).count() > 0

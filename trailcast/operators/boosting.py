@@ -9,7 +9,7 @@ loss with class weights: gradients ``g = w (p - y)``, hessians
 ``h = w p (1 - p)``, L1 soft-thresholding ``T(G)`` and L2 ``lambda``; a node
 scores ``T(G)^2 / (H + lambda)``, a leaf is ``-eta T(G) / (H + lambda)``,
 and a split needs both children to carry ``H >= min_child_weight``.
-Features are cut into quantile bins once per group; ties between equally
+Features are cut at fixed points, the same for every group size; ties between equally
 good splits go to the lower feature, then the lower threshold, so results
 do not depend on row order.
 
@@ -28,18 +28,20 @@ import numpy as np
 import pandas as pd
 
 NODE_COLUMNS = ["tree", "node", "feature", "threshold", "left", "right", "value", "gain", "cover"]
-MAX_BINS = 32
 
+# Where features may be cut: rain in inches below 10, temperatures in degrees Fahrenheit
+# outside that range.
+CUTS = np.array([*range(-40, 0, 8), 0, .01, .02, .05, .1, .15, .2, .25, .3, .4, .5, .6, .75, 1, 1.25, 1.5, 2, 2.5,
+                 3, 4, 5, 7, *range(12, 128, 4)], dtype=float)
 
-def make_cuts(values: np.ndarray, max_bins: int = MAX_BINS) -> np.ndarray:
-    """Cut points of one feature: each distinct value its own bin when there are
-    few, else quantiles of the values (cut points are observed values)."""
+
+def make_cuts(values: np.ndarray) -> np.ndarray:
+    """Cut points of one feature: the points of ``CUTS`` that its values lie on both sides of.
+
+    They do not depend on how many rows there are or how the values are spread.
+    """
     v = values[~np.isnan(values)]
-    u = np.unique(v)
-    if len(u) <= max_bins:
-        return u[:-1]
-    q = np.quantile(v, np.linspace(0.0, 1.0, max_bins + 1)[1:-1], method="lower")
-    return np.unique(q)
+    return CUTS[(CUTS >= v.min()) & (CUTS < v.max())] if len(v) else CUTS[:0]
 
 
 def to_bins(X: np.ndarray, cuts: list[np.ndarray]) -> np.ndarray:

@@ -43,12 +43,10 @@ def last_per_day(posts: DataFrame, key: str = "trail", day: str = "day",
                  id_col: str = "post_id") -> DataFrame:
     """One row per key and day: the day's last non-null ``value`` and its distinct post count.
 
-    Rows are hash-partitioned by (key, day) once; the de-duplicating count and
-    the final aggregate both run on that partitioning, so the raw posts cross
-    the network once.  A (key, day) group is one trail's posts of one day, so
-    even the busiest trail spreads over all partitions.
+    Posts are first combined where they are read, so a busy trail's day reaches its
+    task as a few partial results.
     """
-    return (posts.repartition(key, day).groupBy(key, day)
+    return (posts.groupBy(key, day)
             .agg(latest_non_null(value, *order).alias(f"last_{value}"),
                  F.count_distinct(id_col).alias("posts")))
 

@@ -328,6 +328,8 @@ def search_by_key(train_folds: DataFrame, settings: pd.DataFrame, pos_weight: fl
     only in tree count share one fit (50 and 100 trees are prefixes of 150).
     """
     ship_package(train_folds.sparkSession)
+    # alike settings share a batch, and with it fits and tree depth
+    settings = settings.sort_values(["max_depth", "learning_rate", "l2", "l1", "min_child_weight", "n_trees"])
     n_batches = (len(settings) + batch - 1) // batch
     pairs = pd.DataFrame([(f, b) for f in range(N_FOLDS) for b in range(n_batches)],
                          columns=["_heldout", "_batch"])
@@ -362,9 +364,9 @@ def tune(spark: SparkSession, train: DataFrame, pos_weight: float,
 
 
 def tune_site_models(spark: SparkSession, folder: str) -> DataFrame:
-    """Per trail, the best of 700 settings by five-fold log loss, refitted on the
-    trail's training rows; stores the models and returns the chosen settings."""
-    train = _train_table(spark, folder)
+    """Per trail, the best of 700 settings by five-fold log loss over the training
+    split, refitted on it; stores the models and returns the chosen settings."""
+    train = assign_splits(_train_table(spark, folder)).where(F.col("split") == "train").drop("split").checkpoint()
     best, models = tune(spark, train, global_pos_weight(train))
     write_run_table(spark, models, "tuned_models")
     return best.select("trail", "candidate_id", "cv_log_loss", *SETTING_COLUMNS)

@@ -15,7 +15,7 @@ from trailcast.operators import panel as P
 from trailcast.operators.relational import sized_broadcast
 from trailcast.plans.posts import _PANEL_SQL
 from trailcast.sources.sinks import write_run_table
-from trailcast.plans.stations import _DISTINCT_SQL, distinct_station_rows
+from trailcast.plans.stations import _DISTINCT_SQL, distinct_station_rows, most_complete
 from trailcast.sources.tables import read_table
 
 TRAINING_STATION = "ZZW00093001"
@@ -28,7 +28,9 @@ def station_weather(station_daily: DataFrame, station: str,
                     cutoff: str | dt.date | None = None) -> DataFrame:
     """One station's distinct daily rows before ``cutoff``: day, total precipitation
     (rain plus snow, NULL when either is missing, exact decimal), maximum
-    temperature and wind."""
+    temperature and wind.  Without a named station the most complete one is used."""
+    if station is None:
+        station = most_complete(station_daily).select("station").scalar()
     rows = station_daily.where(F.col("station") == station)
     if cutoff is not None:
         rows = rows.where(F.col("obs_date") < as_date(cutoff))

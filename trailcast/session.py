@@ -20,13 +20,19 @@ _TABLES_CONF = "trailcast.tables.dir"
 _CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def get_spark(master: str = "local[*]", shuffle_partitions: int = 8,
+def get_spark(master: str = "local[*]", shuffle_partitions: int | None = None,
               app: str = "trailcast") -> SparkSession:
-    """A session configured the way the jobs expect (UTC, AQE, no UI)."""
+    """A session configured the way the jobs expect (UTC, AQE, no UI).
+
+    Without ``shuffle_partitions`` a local session gets 8 and a cluster keeps its setting.
+    """
+    if shuffle_partitions is None and master.startswith("local"):
+        shuffle_partitions = 8
+    counts = {"spark.sql.shuffle.partitions": str(shuffle_partitions)} if shuffle_partitions else {}
     spark = (
         SparkSession.builder.master(master)
         .appName(app)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        .config(map=counts)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")

@@ -18,16 +18,16 @@ FORECAST_TZ = "America/New_York"
 
 
 def parse_forecasts(raw: DataFrame, tz: str = FORECAST_TZ) -> tuple[DataFrame, DataFrame]:
-    """One row per ``daily[]`` entry of each response that holds a daily array.
+    """One row per ``daily[]`` entry of each response that has any.
 
     ``day`` is the local date of ``dt`` in ``tz``; ``rain_in`` is rain in
     inches with absent rain as 0; ``expected_rain_in`` weights it by the chance
     of rain (capped at 1), with results below 0.01 set to 0.  Responses that
-    are NULL, not JSON or without a daily array are rejected with their
+    are NULL, not JSON or without daily entries are rejected with their
     ``message`` (NULL if absent).
     """
     parsed = raw.withColumn("_j", F.from_json("payload", FORECAST_JSON))
-    has_daily = F.col("_j.daily").isNotNull()
+    has_daily = F.coalesce(F.size("_j.daily") > 0, F.lit(False))
     rows = parsed.where(has_daily).select(
         "fetch_id", "trail", "fetched_at", F.inline("_j.daily"))
     rain_in = mm_to_inches(F.coalesce(F.col("rain"), F.lit(0.0)))
@@ -35,7 +35,7 @@ def parse_forecasts(raw: DataFrame, tz: str = FORECAST_TZ) -> tuple[DataFrame, D
         "fetch_id", "trail", "fetched_at", epoch_to_day("dt", tz).alias("day"),
         F.col("temp.max").alias("tmax"), "wind_speed", "pop", rain_in.alias("rain_in"))
     rows = rows.withColumn("expected_rain_in", expected_precip("rain_in", "pop"))
-    rejects = parsed.where(~has_daily | F.col("_j").isNull()).select(
+    rejects = parsed.where(~has_daily).select(
         "fetch_id", "trail", F.get_json_object("payload", "$.message").alias("message"))
     return rows, rejects
 
