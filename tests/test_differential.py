@@ -99,4 +99,4 @@ def test_keyed_table_merges_deletes_and_compacts(spark):
     assert sorted(tuple(r) for r in t.current().collect()) == [("a", 2)]
     assert sorted(tuple(r) for r in t.current(before=1).collect()) == [("a", 1), ("b", 1)]
     c = t.compact(root + "/t2")
-    assert sorted(tuple(r) for r in c.current().collect()) == [("a", 2)] and c.last_batch() == 0
+    assert sorted(tuple(r) for r in c.current().collect()) == [("a", 2)] and c.batches() == {0}

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from trailcast.operators import boosting
 from trailcast.plans import models as M
+from trailcast.plans import upkeep as U
 
 
 @pytest.fixture(scope="module")
@@ -105,9 +106,60 @@ def test_search_picks_lowest_fold_loss(spark, planted):
     small = planted.where(F.col("day") < dt.date(2021, 1, 1))
     settings = M.candidate_settings_table(6)
     folds = M.assign_folds(small)
-    scores = M.search_by_key(folds, settings, 1.0, batch=4).toPandas()
+    scores = M.mean_over_folds(M.fold_losses(folds, settings, 1.0, batch=4)).toPandas()
     assert scores.folds.eq(5).all() and len(scores) == 12
     best = M.best_settings(spark.createDataFrame(scores), settings, spark).toPandas()
     for trail, g in scores.groupby("trail"):
         want = g.sort_values(["cv_log_loss", "candidate_id"]).candidate_id.iloc[0]
         assert best.loc[best.trail == trail, "candidate_id"].item() == want
+
+
+def test_merged_rows_give_the_same_model():
+    """Rows in the same bins are fitted as one: doubling every row equals doubling the weights."""
+    rng = np.random.default_rng(3)
+    X = rng.integers(0, 4, (200, 2)) / 2.0
+    y = (X[:, 0] + rng.random(200) > 1).astype(float)
+    cuts = [boosting.make_cuts(X[:, f]) for f in range(2)]
+    setting = pd.DataFrame([{**M.DEFAULT_SETTING, "min_child_weight": 1}])
+    once, _, _ = boosting.boost(boosting.to_bins(X, cuts), y, np.full(200, 2.0), setting)
+    twice, _, _ = boosting.boost(boosting.to_bins(np.vstack([X, X]), cuts), np.tile(y, 2), np.ones(400), setting)
+    assert np.allclose(once[0], twice[0, :200]) and np.allclose(once[0], twice[0, 200:])
+
+
+def test_stored_models_answer_only_for_their_own_rows(spark, planted):
+    small = planted.where(F.col("day") < dt.date(2020, 7, 1))
+    M.stored_models(small)
+    marked = M.publish_models(M.stored_models(small).withColumn("value", F.lit(9.0)), small)
+    assert M.stored_models(small.repartition(3)).count() == marked.count()
+    assert M.stored_models(small).where("value = 9.0").count() == marked.count()
+    changed = small.withColumn("target", F.when(F.col("day") == dt.date(2020, 3, 1), 1 - F.col("target"))
+                               .otherwise(F.col("target")))
+    assert M.stored_models(changed).where("value = 9.0").count() == 0
+
+
+def test_missing_feature_is_named_for_each_trail(spark, planted):
+    models = M.fit_by_key(planted.where(F.col("day") < dt.date(2020, 7, 1)))
+    report = M.missing_features(models, planted.drop("prcp_5d").columns).collect()
+    assert len(report) == 2 and all(r.missing == ["prcp_5d"] and not r.ready for r in report)
+
+
+def test_retrain_from_start_to_end_with_few_settings(spark, planted):
+    summary = M.retrain_and_publish(planted, n_candidates=3).toPandas()
+    assert set(summary.trail) == {"North Loop", "South Ridge"}
+    assert summary.log_loss_val.between(0, math.log(2)).all() and (summary.roc_auc_test > 0.7).all()
+    assert summary.candidate_id.between(0, 2).all()
+
+
+def test_drift_and_promotion_compare_models_on_later_days(spark, planted):
+    posts = planted.where(F.dayofmonth("day") <= 10).select("trail", F.col("day").cast("string").alias("posted_at"))
+    drift = U.model_drift(planted, posts, "2021-07-01").toPandas()
+    assert (drift.n == 10).all() and drift.month.min() == dt.date(2021, 7, 1)
+    assert drift.log_loss.mean() < drift.base_log_loss.mean()
+    # North Loop has no rows early enough for a stored model
+    later = planted.where("trail = 'South Ridge' OR day >= '2021-01-01'")
+    choice, current = U.choose_models(later, "2021-01-01", "2021-07-01")
+    choice = {r.trail: r for r in choice.collect()}
+    assert choice["North Loop"].stored_log_loss is None and choice["North Loop"].chosen == "retrained"
+    south = choice["South Ridge"]
+    assert south.chosen == ("retrained" if south.stored_log_loss > south.retrained_log_loss else "stored")
+    assert current.where("tree = 0 AND node = 0").count() == 2

@@ -52,3 +52,11 @@ def test_scans_read_only_needed_columns(spark, folder):
     assert "ReadSchema: struct<post_id:bigint,trail:string,posted_at:string,status:string>" in plan
     assert "EqualTo(station,ZZW00093001)" in plan
     assert "note" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_fetch_time_range_reaches_the_scans(spark, folder):
+    plan = _plan(forecasts.scoring_features(read_table(spark, folder, "day_summaries"),
+                                            read_table(spark, folder, "forecast_payloads")))
+    pushed = [line for line in plan.split("\n") if "PushedFilters" in line]
+    assert any("LessThan(fetched_at" in p and "GreaterThanOrEqual(fetched_at" in p for p in pushed)
+    assert all("LessThan(fetched_at" in p for p in pushed)

@@ -46,6 +46,16 @@ def utc_day(c: Column | str) -> Column:
     return F.to_date(F.to_utc_timestamp(_col(c), F.current_timezone()))
 
 
+def on_day(c: Column | str, day: Column) -> Column:
+    """Whether a timestamp falls on ``day`` in UTC, as a range that the scan can use."""
+    return (_col(c) >= day.cast("timestamp")) & until_day(c, day)
+
+
+def until_day(c: Column | str, day: Column) -> Column:
+    """Whether a timestamp is before the end of ``day`` in UTC, as a range that the scan can use."""
+    return _col(c) < F.date_add(day, 1).cast("timestamp")
+
+
 def as_date(value: str | dt.date | Column) -> Column:
     """A date literal from text or a ``date``; columns pass through."""
     if isinstance(value, Column):

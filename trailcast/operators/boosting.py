@@ -56,13 +56,14 @@ def _soft(G: np.ndarray, alpha) -> np.ndarray:
 
 def _score(G, H, alpha, lam):
     t = _soft(G, alpha)
-    return t * t / (H + lam)
+    return t * t / np.maximum(H + lam, 1e-300)
 
 
-def logloss(y: np.ndarray, margin: np.ndarray) -> np.ndarray:
-    """Mean log loss of margins (settings x rows) against labels, p clipped to [1e-15, 1 - 1e-15]."""
+def logloss(ones: np.ndarray, count: np.ndarray, margin: np.ndarray) -> np.ndarray:
+    """Mean log loss of margins (settings x rows), p clipped to [1e-15, 1 - 1e-15], where each
+    row stands for ``count`` labels of which ``ones`` are 1."""
     p = np.clip(1.0 / (1.0 + np.exp(-margin)), 1e-15, 1 - 1e-15)
-    return -(y * np.log(p) + (1 - y) * np.log(1 - p)).mean(axis=-1)
+    return -(ones * np.log(p) + (count - ones) * np.log(1 - p)).sum(axis=-1) / count.sum()
 
 
 def boost(Xb: np.ndarray, y: np.ndarray, w: np.ndarray, params: pd.DataFrame,
@@ -70,23 +71,28 @@ def boost(Xb: np.ndarray, y: np.ndarray, w: np.ndarray, params: pd.DataFrame,
           eval_mask: np.ndarray | None = None, keep_trees: bool = False):
     """Fit one boosted model per row of ``params`` (see ``_boost``).
 
+    Rows whose features fall into the same bins reach the same leaf of every tree, so
+    they are fitted as one row with their summed weight and their weighted share of
+    ones: the trees are the same, and the work is bounded by the bins in use.
     Settings are processed longest first, so each tree only touches the
-    settings that still grow trees, and rows with weight 0 are moved behind
+    settings that still grow trees, and rows with weight 0 come after
     the others so histograms skip them; results come back in the caller's
     order.
     """
     C = len(params)
     order = np.argsort(-params["n_trees"].to_numpy(), kind="stable")
-    rows = np.argsort(w == 0, kind="stable")
-    n_fit = int((w != 0).sum())
-    em = None if eval_mask is None else eval_mask[rows]
-    margin, losses, trees = _boost(Xb[rows], y[rows], w[rows], params.iloc[order].reset_index(drop=True),
-                                   cuts, record, em, keep_trees, n_fit)
+    judged = np.ones(len(y)) if eval_mask is None else eval_mask.astype(float)
+    # sorted by the first column first: rows with weight 0 last
+    bins, member = np.unique(np.column_stack([w == 0, Xb]), axis=0, return_inverse=True)
+    member = member.reshape(-1)
+    add = lambda v: np.bincount(member, v, len(bins))
+    weight = add(w)
+    share = add(w * y) / np.where(weight > 0, weight, 1.0)
+    margin, losses, trees = _boost(bins[:, 1:], share, weight, params.iloc[order].reset_index(drop=True), cuts,
+                                   record, add(judged * y), add(judged), keep_trees, int((bins[:, 0] == 0).sum()))
     back = np.empty(C, dtype=np.int64)
     back[order] = np.arange(C)
-    unrow = np.empty(len(rows), dtype=np.int64)
-    unrow[rows] = np.arange(len(rows))
-    margin = margin[back][:, unrow]
+    margin = margin[back][:, member]
     losses = {k: v[back] for k, v in losses.items()}
     trees = None if trees is None else [trees[i] for i in back]
     return margin, losses, trees
@@ -94,15 +100,15 @@ def boost(Xb: np.ndarray, y: np.ndarray, w: np.ndarray, params: pd.DataFrame,
 
 def _boost(Xb: np.ndarray, y: np.ndarray, w: np.ndarray, params: pd.DataFrame,
            cuts: list[np.ndarray] | None, record: tuple[int, ...],
-           eval_mask: np.ndarray | None, keep_trees: bool, n_fit: int):
+           ones: np.ndarray, count: np.ndarray, keep_trees: bool, n_fit: int):
     """Fit one boosted model per row of ``params`` on binned features ``Xb``.
 
     ``params`` has ``n_trees, max_depth, min_child_weight, learning_rate,
     l2, l1``.  Rows with ``w == 0`` are routed but do not shape the trees.
 
     Returns ``(margin, losses, trees)``: final margins (settings x rows); for
-    each tree count in ``record``, the mean log loss over ``eval_mask`` rows
-    per setting; and, with ``keep_trees``, a node table per setting.
+    each tree count in ``record``, the mean log loss per setting over the judged
+    labels (``ones`` of ``count`` in each row); and, with ``keep_trees``, a node table per setting.
     """
     C = len(params)
     n, F = Xb.shape
@@ -122,7 +128,7 @@ def _boost(Xb: np.ndarray, y: np.ndarray, w: np.ndarray, params: pd.DataFrame,
     XbT_flat = np.ascontiguousarray(Xb.T).ravel()
     losses = {}
     trees: list[list[tuple]] = [[] for _ in range(C)]
-    ymask = y if eval_mask is None else y[eval_mask]
+    judged = count > 0
     C_all = C
     for t in range(T):
         # Settings are sorted by tree count, longest first: keep the growing prefix.
@@ -219,8 +225,7 @@ def _boost(Xb: np.ndarray, y: np.ndarray, w: np.ndarray, params: pd.DataFrame,
         margin += delta
         margin = full
         if (t + 1) in record:
-            m = margin if eval_mask is None else margin[:, eval_mask]
-            losses[t + 1] = logloss(ymask, m)
+            losses[t + 1] = logloss(ones[judged], count[judged], margin[:, judged])
     C = C_all
     node_tables = ([pd.DataFrame(tr, columns=NODE_COLUMNS) for tr in trees] if keep_trees else None)
     return margin, losses, node_tables

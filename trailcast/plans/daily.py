@@ -10,15 +10,14 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailcast.functions.dates import as_date, utc_day
+from trailcast.functions.dates import as_date, on_day, until_day
 from trailcast.plans import models as M
 from trailcast.plans.forecasts import RUN_DAY, scoring_features
-from trailcast.plans.predictions import append_history, outlook, pivot_outlook
+from trailcast.plans.predictions import append_history, outlook
 from trailcast.plans.sites import forecastable_sites
-from trailcast.plans.training import training_set
-from trailcast.session import run_dir, tables_root
+from trailcast.session import tables_root
 from trailcast.sources.fetch import daily_snapshot
-from trailcast.sources.sinks import write_run_table
+from trailcast.sources.sinks import children, fingerprint, write_run_table
 from trailcast.sources.tables import read_table
 
 
@@ -30,10 +29,10 @@ def stored_responses(sites: DataFrame, forecasts: DataFrame, summaries: DataFram
     every forecastable trail.  A semi-join on the trail list, no Python."""
     d = as_date(as_of)
     trails = forecastable_sites(sites).select("trail")
-    fc = forecasts.where(utc_day("fetched_at") == d).join(trails, "trail", "left_semi")
+    fc = forecasts.where(on_day("fetched_at", d)).join(trails, "trail", "left_semi")
     day = F.try_to_date("summary_date", "yyyy-MM-dd")
     sm = (summaries.where((day >= F.date_sub(d, past_days)) & (day < d)
-                          & (utc_day("fetched_at") <= d))
+                          & until_day("fetched_at", d))
           .join(trails, "trail", "left_semi"))
     return fc, sm
 
@@ -68,10 +67,11 @@ def fetch_weather_snapshot(spark: SparkSession, folder: str, as_of: str = RUN_DA
 def run_daily(spark: SparkSession, folder: str, history_path: str, as_of: str = RUN_DAY,
               run_ts: str | None = None, retrain: bool = False,
               models: DataFrame | None = None, excluded=None) -> DataFrame:
-    """One daily run; publishes the outlook matrix and returns the outlook cells for ``as_of``.
+    """One daily run; publishes and returns the outlook for ``as_of``.
 
-    Scores with ``models`` when given, else fits (or with ``retrain``, tunes)
-    models on the training table first.  Predictions carry ``run_ts``
+    Scores with ``models`` when given, else with the models stored for the current training
+    rows, which are fitted first if there are none; ``retrain`` searches their settings anew
+    and stores the result.  Predictions carry ``run_ts``
     (default: ``as_of`` 12:00) and are appended to the history at
     ``history_path`` (created if absent, never duplicated).  Errors propagate.
     """
@@ -79,29 +79,26 @@ def run_daily(spark: SparkSession, folder: str, history_path: str, as_of: str =
     fc, sm = weather_snapshot(spark, folder, as_of)
     feats = scoring_features(sm, fc, as_of)
     if models is None:
-        train = training_set(read_table(spark, folder, "trail_posts"),
-                             read_table(spark, folder, "station_daily")).checkpoint()
-        weight = M.global_pos_weight(train)
-        models = (M.tune(spark, train, weight)[1] if retrain
-                  else M.fit_by_key(train, pos_weight=weight))
+        train = M.training_table(spark, folder)
+        if retrain:
+            M.retrain_and_publish(train)
+        models = M.stored_models(train)
     preds = M.score_forecast(feats, models).select(
         "trail", "forecast_day", "chance_open",
         F.to_timestamp_ntz(F.lit(run_ts)).alias("run_ts"),
-        F.to_date(F.lit(run_ts)).alias("run_date"))
+        F.to_date(F.lit(run_ts)).alias("run_date")).checkpoint()
     append_history(spark, preds, history_path)
     cells = outlook(spark.read.parquet(history_path), as_of, excluded)
-    write_run_table(spark, pivot_outlook(cells), "published_outlook")
-    return cells
+    _, published = write_run_table(spark, cells, "published_outlook")
+    return published
 
 
 def daily_forecast_run(spark: SparkSession, folder: str, as_of: str = RUN_DAY) -> DataFrame:
-    """The daily entry point over the given tables: the stored history is copied
-    into a new history, today's run is appended, and the outlook is returned."""
-    history = run_dir(spark, "prediction_history")
-    append_history(spark, read_table(spark, folder, "prediction_history"), history)
+    """The daily entry point over the given tables: today's run is appended to the lasting history,
+    which the first run fills with the given one, and the outlook is returned."""
+    given = read_table(spark, folder, "prediction_history")
+    root, name = f"{tables_root(spark)}/lasting_history", fingerprint(given)
+    history = f"{root}/{name}"
+    if not any(path.endswith(f"/{name}") for path in children(spark, root, having="_SUCCESS")):
+        append_history(spark, given, history)
     return run_daily(spark, folder, history, as_of)
-
-
-def outlook_report(spark: SparkSession, history_path: str, as_of: str, excluded=None) -> DataFrame:
-    """The published matrix of the stored history for ``as_of``."""
-    return pivot_outlook(outlook(spark.read.parquet(history_path), as_of, excluded))

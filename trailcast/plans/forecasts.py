@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailcast.functions.dates import as_date, utc_day
+from trailcast.functions.dates import as_date, on_day, until_day, utc_day
 from trailcast.operators.metrics import roc_auc_by
 from trailcast.operators.relational import newest_per_key, union_prefer
 from trailcast.operators.rolling import rolling_columns
@@ -142,13 +142,14 @@ def scoring_features(summaries: DataFrame, forecasts: DataFrame,
     days dropped, so the first forecast days keep their history.
     """
     d = as_date(as_of)
-    rows, _ = payloads.parse_day_summaries(summaries)
-    rows = rows.where((F.col("day") >= F.date_sub(d, past_days)) & (F.col("day") < d)
-                      & (utc_day("fetched_at") <= d))
+    # filtered before any JSON is parsed
+    asked = F.try_to_date("summary_date", "yyyy-MM-dd")
+    rows, _ = payloads.parse_day_summaries(summaries.where(
+        until_day("fetched_at", d) & (asked >= F.date_sub(d, past_days)) & (asked < d)))
     observed = newest_per_key(rows, ["trail", "day"], ["fetched_at", "summary_id"],
                               ["rain_in", "tmax"])
     observed = observed.select("trail", "day", F.col("rain_in").alias("rain"), "tmax")
-    fc = forecasts.where(utc_day("fetched_at") == d)
+    fc = forecasts.where(on_day("fetched_at", d))
     entries, _ = payloads.parse_forecasts(fc)
     newest_fetch = newest_per_key(entries.select("trail", "fetched_at", "fetch_id").distinct(),
                                   ["trail"], ["fetched_at", "fetch_id"], ["fetch_id"])

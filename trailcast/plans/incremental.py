@@ -2,9 +2,11 @@
 newly received posts instead of rebuilding.
 
 State lives in keyed tables below one folder: the distinct valid posts seen
-so far, the panel and the training rows.  Merging batch ``k`` is a function
-of the state before ``k`` and the batch's posts only, so a batch replayed
-after a stop writes exactly the same row versions again.
+so far, the panel and the training rows.  A table of merges gets a row when a
+batch is in all of them.  Later calls go on from there: they merge the posts
+that are not stored yet, however late they arrived, under new batch numbers,
+and pass over rows that a merge left when it stopped half-way.  A folder
+belongs to one job, ``upsert_daily_status`` or ``refresh_training_set``.
 
 Only what a batch can change is recomputed: for each trail with new posts,
 the panel from its earliest new post day onward (a late post changes its
@@ -28,32 +30,53 @@ from trailcast.sources.keyed import KeyedTable
 from trailcast.sources.tables import read_table
 
 POST_COLS = ["trail", "day", "tod", "status"]
-PANEL_COLS = ["status", "label", "posts"]
+PANEL_SCHEMA = "trail string, day date, status string, label int, posts bigint"
+TRAINING_SCHEMA = ("day date, trail string, target int, prcp double, prcp_3d double, prcp_5d double, "
+                   "tmax_5d double")
 
 
 class StatusState:
-    """The stored posts and panel below ``folder``."""
+    """The tables below ``folder`` and the number of the batch to merge next."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.posts = KeyedTable(spark, folder + "/posts", ["post_id"])
         self.panel = KeyedTable(spark, folder + "/panel", ["trail", "day"])
-
-
-def merge_posts(state: StatusState, new_posts: DataFrame, batch: int) -> DataFrame:
-    """Merge one batch of raw posts; returns the panel rows this batch rewrote."""
-    spark = state.spark
+        self.training = KeyedTable(spark, folder + "/training", ["trail", "day"])
+        self.merges = KeyedTable(spark, folder + "/merges", ["merged"])
+        tables = [self.posts, self.panel, self.training]
+        written = set().union(*(t.batches() for t in tables))
+        finished = self.merges.batches()
+        for t in tables:
+            t.skipped = sorted(written - finished)
+        self.batch = max(written | finished, default=-1) + 1
+
+    def finish(self) -> None:
+        """Record that the current batch is in every table, and go on to the next."""
+        self.merges.merge(self.spark.range(self.batch, self.batch + 1).toDF("merged"), self.batch)
+        self.batch += 1
+
+    def new_posts(self, posts: DataFrame) -> DataFrame:
+        """The posts that are not stored yet."""
+        seen = self.posts.log()
+        return posts if seen is None else posts.join(seen.select("post_id"), "post_id", "left_anti").checkpoint()
+
+
+def merge_posts(state: StatusState, new_posts: DataFrame) -> DataFrame | None:
+    """Merge one batch of raw posts; returns the panel rows this batch rewrote, None if it
+    holds no new valid post."""
+    batch = state.batch
     incoming = P.valid_posts(new_posts).select("post_id", *POST_COLS).dropDuplicates(["post_id"])
     seen = state.posts.log(before=batch)
     fresh = incoming if seen is None else incoming.join(seen.select("post_id"), "post_id", "left_anti")
     fresh = fresh.checkpoint()
+    if fresh.isEmpty():
+        return None
     state.posts.merge(fresh, batch)
     posts_log = state.posts.log(before=batch + 1)
 
     old_end = None if seen is None else seen.agg(F.max("day")).first()[0]
     new_end = posts_log.agg(F.max("day")).first()[0]
-    if new_end is None:
-        return spark.createDataFrame([], "trail string, day date, status string, label int, posts bigint")
 
     # Trails with new posts: rebuild from their earliest new post day, or from
     # the first day past the old end if that is earlier.
@@ -99,7 +122,7 @@ def batch_bounds(posts: DataFrame, n_batches: int) -> list:
     if not qs:
         return []
     cuts = posts.select(F.percentile_approx(F.unix_micros("received_at"), qs, 10_000)).first()[0]
-    return sorted(set(int(c) for c in cuts))
+    return sorted(set(int(c) for c in cuts or []))
 
 
 def arrival_batches(posts: DataFrame, n_batches: int) -> list[DataFrame]:
@@ -120,19 +143,20 @@ def arrival_batches(posts: DataFrame, n_batches: int) -> list[DataFrame]:
 
 def upsert_daily_status(spark: SparkSession, folder: str, n_batches: int = 4,
                         out: str | None = None) -> DataFrame:
-    """Merge the feed into a stored panel batch by batch (by received time) and
-    return the stored panel, which then equals the panel built from all posts."""
+    """Merge the posts that are new since the last call with this ``out`` into the stored panel,
+    batch by batch (by received time), and return it; it then equals the panel built
+    from all posts.  Without a valid post it is empty."""
     state = StatusState(spark, out or run_dir(spark, "status_state"))
-    posts = read_table(spark, folder, "trail_posts")
-    for k, batch in enumerate(arrival_batches(posts, n_batches)):
-        merge_posts(state, batch, k)
-    return state.panel.current().select("trail", "day", *PANEL_COLS)
+    posts = state.new_posts(read_table(spark, folder, "trail_posts"))
+    for batch in arrival_batches(posts, n_batches):
+        merge_posts(state, batch)
+        state.finish()
+    return state.panel.current_or_empty(PANEL_SCHEMA)
 
 
 # ---------------------------------------------------------------- training table
 
-def refresh_training_rows(state: StatusState, training: KeyedTable, weather: DataFrame,
-                          changed_panel: DataFrame, batch: int) -> None:
+def refresh_training_rows(state: StatusState, weather: DataFrame, changed_panel: DataFrame) -> None:
     """Recompute the training rows the changed panel rows can affect and merge them.
 
     For each trail, rows from its earliest changed day are rebuilt, with the
@@ -140,6 +164,7 @@ def refresh_training_rows(state: StatusState, training: KeyedTable, weather: Dat
     rolling frames; rows that no longer qualify (unknown status, or a day
     now without a row) are removed.
     """
+    training, batch = state.training, state.batch
     starts = changed_panel.groupBy("trail").agg(F.min("day").alias("_d0")).checkpoint()
     panel = state.panel.current(before=batch + 1,
                                 where=lambda log: log.join(starts.select("trail"), "trail", "left_semi"))
@@ -166,13 +191,14 @@ def refresh_training_rows(state: StatusState, training: KeyedTable, weather: Dat
 def refresh_training_set(spark: SparkSession, folder: str, n_batches: int = 4,
                          station: str = TRAINING_STATION, out: str | None = None) -> DataFrame:
     """Keep a stored training table current while posts arrive in batches (weather
-    is all present); return it, equal to the table built from all posts."""
-    root = out or run_dir(spark, "training_state")
-    state = StatusState(spark, root)
-    training = KeyedTable(spark, root + "/training", ["trail", "day"])
+    is all present); return it, equal to the table built from all posts.  A later call with
+    the same ``out`` merges what is new since."""
+    state = StatusState(spark, out or run_dir(spark, "training_state"))
     weather = station_weather(read_table(spark, folder, "station_daily"), station).checkpoint()
-    posts = read_table(spark, folder, "trail_posts")
-    for k, batch in enumerate(arrival_batches(posts, n_batches)):
-        changed = merge_posts(state, batch, k)
-        refresh_training_rows(state, training, weather, changed, k)
-    return training.current().select("day", "trail", "target", *FEATURES)
+    posts = state.new_posts(read_table(spark, folder, "trail_posts"))
+    for batch in arrival_batches(posts, n_batches):
+        changed = merge_posts(state, batch)
+        if changed is not None:
+            refresh_training_rows(state, weather, changed)
+        state.finish()
+    return state.training.current_or_empty(TRAINING_SCHEMA)

@@ -4,21 +4,19 @@ tuning, scoring, metrics and explanations.
 The key is a grouping column, so one Spark job fits every trail: each
 trail's training rows (one per day, so bounded by the calendar) meet in one
 task, where a small NumPy booster fits the trail's model.  Models are
-stored as a long table with one row per (trail, tree, node).
+stored as a long table with one row per (trail, tree, node), in a folder named
+for the training rows: jobs that score or explain load them from there, and
+fit only when no stored model was trained on the same rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 import itertools
 import random
-import time
-import uuid
 
 import numpy as np
 import pandas as pd
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,10 +25,11 @@ from trailcast.functions.report import (confidence_class, grade_color, loss_grad
                                         round_half_even)
 from trailcast.operators import boosting
 from trailcast.operators.metrics import log_loss_by, roc_auc_by
+from trailcast.operators.relational import union_all
 from trailcast.plans.forecasts import RUN_DAY, scoring_features
-from trailcast.plans.training import FEATURES, class_ratios, training_set
-from trailcast.session import ship_package, tables_root
-from trailcast.sources.sinks import write_run_table, write_table
+from trailcast.plans.training import FEATURES, TRAINING_STATION, class_ratios, training_set
+from trailcast.session import new_run_name, run_dir, ship_package, tables_root
+from trailcast.sources.sinks import fingerprint, stored_once, write_table
 from trailcast.sources.tables import read_table
 
 SEED = 42
@@ -57,17 +56,21 @@ DATE_SPLIT_DAY = "2023-01-01"
 BATCH = 50
 
 MODEL_SCHEMA = ("trail string, tree int, node int, feature int, feature_name string, "
-                "threshold double, left int, right int, value double, gain double, cover double")
-SCORE_SCHEMA = "trail string, day date, chance_open double"
+                "threshold double, left int, right int, value double, gain double, cover double, "
+                "features array<string>")
+NODE_COLUMNS = ["trail", *boosting.NODE_COLUMNS]
 
 
 def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, folder, "trail_posts"), read_table(spark, folder, "station_daily")
 
 
-def _train_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The training table, checkpointed so the model stages restart from stored rows."""
-    return training_set(*_inputs(spark, folder)).checkpoint()
+def training_table(spark: SparkSession, folder: str, station: str | None = TRAINING_STATION) -> DataFrame:
+    """The training table, stored once for the posts and station rows it is built from."""
+    posts, weather = _inputs(spark, folder)
+    read = posts.select("post_id", "trail", "posted_at", "status"), weather
+    return stored_once(spark, f"{tables_root(spark)}/training/{fingerprint(*read, station=station)}",
+                       lambda: training_set(posts, weather, station))
 
 
 # ---------------------------------------------------------------- splits
@@ -88,6 +91,10 @@ def assign_splits(rows: DataFrame, keys=("trail", "day"), seed: int = SEED) -> D
                            .when(u < val_edge, F.lit("validation")).otherwise(F.lit("train")))
 
 
+def _split(rows: DataFrame, name: str) -> DataFrame:
+    return assign_splits(rows).where(F.col("split") == name).drop("split")
+
+
 def split_assignments(spark: SparkSession, folder: str) -> DataFrame:
     """Train, validation or test for every training row."""
     return assign_splits(training_set(*_inputs(spark, folder))).select("trail", "day", "split")
@@ -103,8 +110,7 @@ def assign_folds(rows: DataFrame, k: int = N_FOLDS, seed: int = SEED) -> DataFra
 
 def stratified_folds(spark: SparkSession, folder: str) -> DataFrame:
     """Five class-balanced folds over the training split."""
-    train = assign_splits(training_set(*_inputs(spark, folder))).where(F.col("split") == "train")
-    return assign_folds(train).select("trail", "day", "target", "fold")
+    return assign_folds(_split(training_set(*_inputs(spark, folder)), "train")).select("trail", "day", "target", "fold")
 
 
 # ---------------------------------------------------------------- candidates
@@ -143,6 +149,14 @@ def candidate_settings(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- fitting
 
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Rows grouped by ``keys`` over enough tasks for all cores.  The rows are few for the work they
+    make, so their size, by which Spark would merge tasks, says nothing about it."""
+    spark = rows.sparkSession
+    tasks = max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, *keys)
+
+
 def _xy(pdf: pd.DataFrame, features: list[str]):
     X = pdf[features].to_numpy(dtype=float)
     y = pdf["target"].to_numpy(dtype=float)
@@ -163,6 +177,7 @@ def _fit_group(features: list[str], pos_weight: float):
         names = np.array(features, dtype=object)
         nodes.insert(4, "feature_name",
                      np.where(nodes["feature"] >= 0, names[nodes["feature"].clip(lower=0)], None))
+        nodes["features"] = [features] * len(nodes)
         return nodes
     return fit
 
@@ -181,7 +196,7 @@ def fit_by_key(train: DataFrame, settings: DataFrame | dict | None = None,
         rows = rows.withColumns({c: F.lit(v) for c, v in settings.items()})
     else:
         rows = rows.join(settings.select("trail", *SETTING_COLUMNS), "trail", "inner")
-    return rows.groupBy("trail").applyInPandas(_fit_group(features, pos_weight), MODEL_SCHEMA)
+    return _spread(rows, "trail").groupBy("trail").applyInPandas(_fit_group(features, pos_weight), MODEL_SCHEMA)
 
 
 def save_models(models: DataFrame, path: str) -> str:
@@ -200,12 +215,30 @@ def global_pos_weight(train: DataFrame) -> float:
     return float(row["ratio"]) if row and row["ratio"] is not None else 1.0
 
 
+def _models_root(train: DataFrame) -> str:
+    return f"{tables_root(train.sparkSession)}/models/{fingerprint(train.select('day', 'trail', 'target', *FEATURES))}"
+
+
+def publish_models(models: DataFrame, train: DataFrame) -> DataFrame:
+    """Store ``models`` as the ones to use for the rows of ``train`` from now on; return them read back."""
+    return load_models(train.sparkSession, save_models(models, f"{_models_root(train)}/{new_run_name()}"))
+
+
+def stored_models(train: DataFrame, weighted: bool = True) -> DataFrame:
+    """The newest models stored for exactly these training rows; fitted and stored if there are none.
+
+    With ``weighted``, open rows weigh as much as closed ones in total; without, chances
+    stay calibrated.  The two kinds are stored apart.
+    """
+    root = _models_root(train) + ("" if weighted else "-calibrated")
+    return stored_once(train.sparkSession, root,
+                       lambda: fit_by_key(train, pos_weight=global_pos_weight(train) if weighted else 1.0))
+
+
 def fit_site_models(spark: SparkSession, folder: str) -> DataFrame:
     """Fit one class-weighted model per trail on its training rows; store and return the node table."""
-    train = _train_table(spark, folder)
-    models = fit_by_key(train, pos_weight=global_pos_weight(train))
-    _, stored = write_run_table(spark, models, "site_models")
-    return stored
+    train = training_table(spark, folder)
+    return publish_models(fit_by_key(train, pos_weight=global_pos_weight(train)), train)
 
 
 # ---------------------------------------------------------------- scoring
@@ -227,7 +260,7 @@ def score_by_key(rows: DataFrame, models: DataFrame, features: list[str] = FEATU
     without rows give nothing.  Rows and nodes of one trail meet in one task."""
     ship_package(rows.sparkSession)
     left = rows.select("trail", id_col, *features)
-    right = models.select(*[c.split()[0] for c in MODEL_SCHEMA.split(", ")])
+    right = models.select(*NODE_COLUMNS)
     schema = f"trail string, {id_col} date, chance_open double"
     return (left.groupBy("trail").cogroup(right.groupBy("trail"))
             .applyInPandas(_score_group(features, id_col), schema))
@@ -242,50 +275,48 @@ def score_forecast(features_df: DataFrame, models: DataFrame) -> DataFrame:
 
 def score_forecast_features(spark: SparkSession, folder: str, as_of: str = RUN_DAY) -> DataFrame:
     """Score the run day's forecast features with each trail's fitted model."""
-    train = _train_table(spark, folder)
-    models = fit_by_key(train, pos_weight=global_pos_weight(train))
+    models = stored_models(training_table(spark, folder))
     feats = scoring_features(read_table(spark, folder, "day_summaries"),
                              read_table(spark, folder, "forecast_payloads"), as_of)
     return score_forecast(feats, models)
 
 
-def missing_features(models: DataFrame, feature_columns: list[str],
-                     expected: list[str] = FEATURES) -> DataFrame:
-    """Per trail with a model: the features it was trained on and those the scoring table lacks."""
-    trails = models.select("trail").distinct()
-    exp = F.array(*[F.lit(c) for c in expected])
-    have = F.array(*[F.lit(c) for c in feature_columns])
-    return trails.select("trail", exp.alias("expected"),
-                         F.array_except(exp, have).alias("missing")).withColumn(
-        "ready", F.size("missing") == 0)
+def missing_features(models: DataFrame, feature_columns: list[str]) -> DataFrame:
+    """Per trail with a model: the features it was trained on and those that ``feature_columns`` lacks."""
+    have = F.array(*[F.lit(c) for c in feature_columns]).cast("array<string>")
+    trained = models.select("trail", F.col("features").alias("expected")).distinct()
+    return (trained.withColumn("missing", F.array_except("expected", have))
+            .withColumn("ready", F.size("missing") == 0))
 
 
 def check_model_features(spark: SparkSession, folder: str, as_of: str = RUN_DAY) -> DataFrame:
     """Before scoring: per trail, model features missing from the scoring table."""
-    train = _train_table(spark, folder)
-    models = fit_by_key(train, pos_weight=global_pos_weight(train))
+    models = stored_models(training_table(spark, folder))
     feats = scoring_features(read_table(spark, folder, "day_summaries"),
                              read_table(spark, folder, "forecast_payloads"), as_of)
     return missing_features(models, feats.columns)
 
 
+def rows_before(train: DataFrame, day: str | dt.date) -> DataFrame:
+    """Training rows before ``day`` of the trails that had both open and closed days by then."""
+    rows = train.where(F.col("day") < as_date(day))
+    both = rows.groupBy("trail").agg(F.count_distinct("target").alias("_k")).where("_k = 2").select("trail")
+    return rows.join(both, "trail", "left_semi")
+
+
 def date_split_scores(train: DataFrame, split_day: str | dt.date = DATE_SPLIT_DAY,
                       settings: dict | None = None) -> DataFrame:
     """Fit per trail on days before ``split_day`` (trails with both classes there)
     and score the later days; unweighted, so chances stay calibrated."""
-    d = as_date(split_day)
-    fit_rows = train.where(F.col("day") < d)
-    both = (fit_rows.groupBy("trail").agg(F.count_distinct("target").alias("_k"))
-            .where(F.col("_k") == 2).select("trail"))
-    models = fit_by_key(fit_rows.join(both, "trail", "left_semi"), settings, pos_weight=1.0)
-    later = train.where(F.col("day") >= d)
+    models = fit_by_key(rows_before(train, split_day), settings, pos_weight=1.0)
+    later = train.where(F.col("day") >= as_date(split_day))
     scored = score_by_key(later, models)
     return later.select("trail", "day", "target").join(scored, ["trail", "day"], "inner")
 
 
 def date_split_open_model(spark: SparkSession, folder: str) -> DataFrame:
     """Fit per trail on older days and predict the chance of open on later days."""
-    return date_split_scores(_train_table(spark, folder))
+    return date_split_scores(training_table(spark, folder))
 
 
 # ---------------------------------------------------------------- search
@@ -318,9 +349,10 @@ def _search_group(features: list[str], settings: pd.DataFrame, pos_weight: float
     return search
 
 
-def search_by_key(train_folds: DataFrame, settings: pd.DataFrame, pos_weight: float,
-                  features: list[str] = FEATURES, batch: int = BATCH) -> DataFrame:
-    """Mean held-out log loss over the folds for every (trail, candidate).
+def fold_losses(train_folds: DataFrame, settings: pd.DataFrame, pos_weight: float,
+                held_out: list[int] | None = None, features: list[str] = FEATURES,
+                batch: int = BATCH) -> DataFrame:
+    """Log loss of every (trail, candidate) on each fold of ``held_out`` (default: all), fitted on the others.
 
     Each trail's rows are replicated once per (held-out fold, batch of
     settings), so a task fits one batch on four folds and scores the fifth;
@@ -331,15 +363,19 @@ def search_by_key(train_folds: DataFrame, settings: pd.DataFrame, pos_weight: fl
     # alike settings share a batch, and with it fits and tree depth
     settings = settings.sort_values(["max_depth", "learning_rate", "l2", "l1", "min_child_weight", "n_trees"])
     n_batches = (len(settings) + batch - 1) // batch
-    pairs = pd.DataFrame([(f, b) for f in range(N_FOLDS) for b in range(n_batches)],
+    pairs = pd.DataFrame([(f, b) for f in held_out or range(N_FOLDS) for b in range(n_batches)],
                          columns=["_heldout", "_batch"])
     plan = F.from_json(F.lit(pairs.to_json(orient="records")),
                        "array<struct<_heldout:int, _batch:int>>")
     rows = train_folds.select("trail", "day", "target", "fold", *features, F.inline(plan))
     schema = "trail string, heldout int, candidate_id int, log_loss double, n_val bigint"
-    per_fold = rows.groupBy("trail", "_heldout", "_batch").applyInPandas(
+    return _spread(rows, "trail", "_heldout", "_batch").groupBy("trail", "_heldout", "_batch").applyInPandas(
         _search_group(features, settings, pos_weight, batch), schema)
-    return per_fold.groupBy("trail", "candidate_id").agg(
+
+
+def mean_over_folds(losses: DataFrame) -> DataFrame:
+    """Mean held-out log loss and number of folds per trail and candidate."""
+    return losses.groupBy("trail", "candidate_id").agg(
         F.avg("log_loss").alias("cv_log_loss"), F.count(F.lit(1)).alias("folds"))
 
 
@@ -352,43 +388,51 @@ def best_settings(scores: DataFrame, settings: pd.DataFrame, spark: SparkSession
     return best.join(F.broadcast(table), "candidate_id", "inner")
 
 
-def tune(spark: SparkSession, train: DataFrame, pos_weight: float,
-         n_candidates: int = N_CANDIDATES) -> tuple[DataFrame, DataFrame]:
+def tune(train: DataFrame, n_candidates: int = N_CANDIDATES) -> tuple[DataFrame, DataFrame]:
     """Search the candidates per trail on five folds of ``train`` and refit the
-    best on all of it; returns (best settings per trail, node table)."""
+    best on all of it; returns (best settings per trail, node table).
+
+    The losses of each fold are stored as soon as it is done, under the training rows'
+    fingerprint: a search that was stopped goes on from there, and later jobs over the same rows reuse it.
+    """
+    spark = train.sparkSession
     settings = candidate_settings_table(n_candidates)
+    pos_weight = global_pos_weight(train)
     folds = assign_folds(train).checkpoint()
-    best = best_settings(search_by_key(folds, settings, pos_weight), settings, spark).checkpoint()
-    models = fit_by_key(train, best, pos_weight)
-    return best, models
+    root = f"{tables_root(spark)}/search/{fingerprint(train, settings=settings.to_json(), pos_weight=pos_weight)}"
+    losses = [stored_once(spark, f"{root}/fold-{k}", lambda k=k: fold_losses(folds, settings, pos_weight, [k]))
+              for k in range(N_FOLDS)]
+    best = best_settings(mean_over_folds(union_all(*losses)), settings, spark).checkpoint()
+    return best, stored_once(spark, f"{root}/models", lambda: fit_by_key(train, best, pos_weight))
 
 
 def tune_site_models(spark: SparkSession, folder: str) -> DataFrame:
     """Per trail, the best of 700 settings by five-fold log loss over the training
     split, refitted on it; stores the models and returns the chosen settings."""
-    train = assign_splits(_train_table(spark, folder)).where(F.col("split") == "train").drop("split").checkpoint()
-    best, models = tune(spark, train, global_pos_weight(train))
-    write_run_table(spark, models, "tuned_models")
+    best, _ = tune(_split(training_table(spark, folder), "train"))
     return best.select("trail", "candidate_id", "cv_log_loss", *SETTING_COLUMNS)
 
 
 # ---------------------------------------------------------------- explanations
 
 def importance(models: DataFrame) -> DataFrame:
-    """Per trail and feature: mean split gain, as a share of the trail's total (sums to 1)."""
-    splits = models.where(F.col("feature") >= 0)
-    per = splits.groupBy("trail", "feature_name").agg(F.avg("gain").alias("_g"))
+    """Per trail and feature: mean split gain, as a share of the trail's total (sums to 1;
+    all are 0 for a trail whose model has no split)."""
+    splits = models.where(F.col("feature") >= 0).select("trail", F.col("feature_name").alias("feature"), "gain")
+    # one row of no gain for each feature, so that those never split on are reported too
+    known = models.where("tree = 0 AND node = 0").select("trail", F.explode("features").alias("feature"),
+                                                         F.lit(None).cast("double").alias("gain"))
+    per = splits.unionByName(known).groupBy("trail", "feature").agg(F.coalesce(F.avg("gain"), F.lit(0.0)).alias("_g"))
     w = Window.partitionBy("trail")
-    out = per.withColumn("importance", F.col("_g") / F.sum("_g").over(w))
-    return out.select("trail", F.col("feature_name").alias("feature"), "importance",
-                      F.rank().over(w.orderBy(F.col("importance").desc(), "feature_name"))
+    out = per.withColumn("importance", F.coalesce(F.try_divide("_g", F.sum("_g").over(w)), F.lit(0.0)))
+    return out.select("trail", "feature", "importance",
+                      F.rank().over(w.orderBy(F.col("importance").desc(), "feature"))
                       .cast("int").alias("rank"))
 
 
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """Each feature's share of its trail model's split gain."""
-    train = _train_table(spark, folder)
-    return importance(fit_by_key(train, pos_weight=global_pos_weight(train)))
+    return importance(stored_models(training_table(spark, folder)))
 
 
 def _shap_group(features: list[str]):
@@ -412,16 +456,16 @@ def shapley_by_key(rows: DataFrame, models: DataFrame, features: list[str] = FEA
     the model's expected output; contributions plus expected equal the margin."""
     ship_package(rows.sparkSession)
     left = rows.select("trail", "day", *features)
-    right = models.select(*[c.split()[0] for c in MODEL_SCHEMA.split(", ")])
+    right = models.select(*NODE_COLUMNS)
     schema = "trail string, day date, feature string, shap double, expected double"
-    return (left.groupBy("trail").cogroup(right.groupBy("trail"))
+    return (_spread(left, "trail").groupBy("trail").cogroup(_spread(right, "trail").groupBy("trail"))
             .applyInPandas(_shap_group(features), schema))
 
 
 def shap_values(spark: SparkSession, folder: str) -> DataFrame:
     """Shapley contributions of each feature on each trail's training rows."""
-    train = _train_table(spark, folder)
-    return shapley_by_key(train, fit_by_key(train, pos_weight=global_pos_weight(train)))
+    train = training_table(spark, folder)
+    return shapley_by_key(train, stored_models(train))
 
 
 def rank_by_contribution(contribs: DataFrame) -> DataFrame:
@@ -433,31 +477,24 @@ def rank_by_contribution(contribs: DataFrame) -> DataFrame:
 
 def shap_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Features of each trail ranked by mean absolute Shapley contribution."""
-    train = _train_table(spark, folder)
-    return rank_by_contribution(
-        shapley_by_key(train, fit_by_key(train, pos_weight=global_pos_weight(train))))
+    return rank_by_contribution(shap_values(spark, folder))
 
 
 # ---------------------------------------------------------------- end to end
 
-def retrain(spark: SparkSession, train: DataFrame, n_candidates: int = N_CANDIDATES) -> dict:
+def retrain(train: DataFrame, n_candidates: int = N_CANDIDATES) -> dict[str, DataFrame]:
     """Split, fold, tune and fit every trail, then score validation and test rows.
 
     Returns the tables: ``models``, ``best``, ``scorecard``, ``importance``
     and ``shap_summary``.
     """
-    split = assign_splits(train).checkpoint()
-    fit_rows = split.where(F.col("split") == "train").drop("split")
-    pos_weight = global_pos_weight(fit_rows)
-    best, models = tune(spark, fit_rows, pos_weight, n_candidates)
-    models = models.checkpoint()
-    val = split.where(F.col("split") == "validation")
-    test = split.where(F.col("split") == "test")
-    val_scored = val.select("trail", "day", "target").join(score_by_key(val, models), ["trail", "day"])
-    test_scored = test.select("trail", "day", "target").join(score_by_key(test, models),
-                                                             ["trail", "day"])
-    loss = log_loss_by(val_scored, ["trail"], "target", "chance_open")
-    auc = roc_auc_by(test_scored, ["trail"], "target", "chance_open")
+    fit_rows = _split(train, "train").checkpoint()
+    best, models = tune(fit_rows, n_candidates)
+    judged = assign_splits(train).where(F.col("split") != "train")
+    scored = judged.select("trail", "day", "target", "split").join(score_by_key(judged, models), ["trail", "day"])
+    scored = scored.checkpoint()
+    loss = log_loss_by(scored.where(F.col("split") == "validation"), ["trail"], "target", "chance_open")
+    auc = roc_auc_by(scored.where(F.col("split") == "test"), ["trail"], "target", "chance_open")
     card = loss.join(auc.select("trail", F.col("roc_auc").alias("roc_auc_test")), "trail", "left")
     card = card.select("trail", F.col("log_loss").alias("log_loss_val"),
                        round_half_even("log_loss", 2).alias("log_loss_2dp"), "roc_auc_test")
@@ -468,42 +505,27 @@ def retrain(spark: SparkSession, train: DataFrame, n_candidates: int = N_CANDIDA
             "shap_summary": rank_by_contribution(shapley_by_key(fit_rows, models))}
 
 
-def _retrain_root(spark: SparkSession, folder: str) -> str:
-    tag = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
-    return f"{tables_root(spark)}/retrain/{tag}"
-
-
-def train_site_models(spark: SparkSession, folder: str) -> DataFrame:
-    """Retrain end to end; store models, settings, scorecard and explanations in a
-    new run folder (its ``done`` table, written last, marks it complete); return
-    the per-trail summary."""
-    out = retrain(spark, _train_table(spark, folder))
-    run = f"{_retrain_root(spark, folder)}/run-{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}" \
-          f"-{uuid.uuid4().hex[:12]}"
-    for name in ["models", "best", "importance", "shap_summary", "scorecard"]:
+def retrain_and_publish(train: DataFrame, n_candidates: int = N_CANDIDATES) -> DataFrame:
+    """Retrain, store settings, scorecard and explanations in a new run folder, and make the new
+    models the ones that jobs over these training rows use; returns the per-trail summary."""
+    spark = train.sparkSession
+    out = retrain(train, n_candidates)
+    run = run_dir(spark, "retrain")
+    for name in ["best", "importance", "shap_summary", "scorecard"]:
         write_table(out[name], f"{run}/{name}")
-    write_table(spark.range(1).select(F.lit(run).alias("run")), f"{run}/done")
-    card = spark.read.parquet(f"{run}/scorecard")
+    publish_models(out["models"], train)
     best = out["best"].select("trail", "candidate_id", "cv_log_loss", *SETTING_COLUMNS)
-    return card.join(best, "trail", "left")
+    return spark.read.parquet(f"{run}/scorecard").join(best, "trail", "left")
 
 
-def stored_retrain(spark: SparkSession, folder: str) -> str | None:
-    """Folder of the newest completed retrain of ``folder``'s tables, if any."""
-    try:
-        done = spark.read.parquet(f"{_retrain_root(spark, folder)}/*/done")
-    except AnalysisException:
-        return None
-    row = done.agg(F.max("run")).first()
-    return row[0] if row else None
+def train_site_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Retrain end to end on the training table and publish the models."""
+    return retrain_and_publish(training_table(spark, folder))
 
 
 def model_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Per trail: validation log loss, its grade and colour, and test ROC AUC of the
-    tuned model.  Read from the newest stored retrain of these tables; retrains
-    (the full search) only when none is stored."""
-    run = stored_retrain(spark, folder)
-    card = (spark.read.parquet(f"{run}/scorecard") if run
-            else retrain(spark, _train_table(spark, folder))["scorecard"])
+    tuned model.  A search already done over the same training rows is reused."""
+    card = retrain(training_table(spark, folder))["scorecard"]
     return card.select("trail", "log_loss_val", "log_loss_2dp", "grade", "grade_color",
                        "roc_auc_test").orderBy(F.col("log_loss_2dp").desc())

@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +15,9 @@ from trailcast.functions.report import (cell_text, confidence_class, floor_to, g
 from trailcast.operators import panel as P
 from trailcast.plans.posts import _PANEL_SQL
 from trailcast.operators.metrics import log_loss_by, roc_auc_by
-from trailcast.operators.relational import filter_keys, newest_per_key, sized_broadcast
+from trailcast.operators.relational import filter_keys, newest_per_key
 from trailcast.session import run_dir
+from trailcast.sources.sinks import read_if_stored
 from trailcast.sources.tables import read_table
 
 HISTORY_KEYS = ["trail", "forecast_day", "run_ts"]
@@ -237,13 +237,11 @@ def append_history(spark: SparkSession, preds: DataFrame, path: str) -> str:
     of the incoming run dates are read for that check.  Returns ``path``.
     """
     rows = with_class(distinct_history(preds))
-    try:
-        stored = spark.read.parquet(path)
-    except AnalysisException:
-        stored = None
+    stored = read_if_stored(spark, path)
     if stored is not None:
-        dates = rows.select("run_date").distinct()
-        seen = stored.join(sized_broadcast(dates), "run_date", "left_semi").select(*HISTORY_KEYS)
+        # one value per calendar day of runs: as literals they select the folders to read
+        dates = [r.run_date for r in preds.select("run_date").distinct().collect()]
+        seen = stored.where(F.col("run_date").isin(dates)).select(*HISTORY_KEYS)
         rows = rows.join(seen, HISTORY_KEYS, "left_anti")
     rows.write.mode("append").partitionBy("run_date").parquet(path)
     return path

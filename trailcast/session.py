@@ -84,10 +84,14 @@ def tables_root(spark: SparkSession) -> str:
     return checkpoint_root(spark) + "/trailcast-tables"
 
 
+def new_run_name() -> str:
+    """A unique folder name; later runs sort after earlier ones."""
+    return f"run-{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run of the job ``name``."""
-    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
-    return f"{tables_root(spark)}/{name}/run-{stamp}-{uuid.uuid4().hex[:12]}"
+    return f"{tables_root(spark)}/{name}/{new_run_name()}"
 
 
 _SHIPPED: set[int] = set()

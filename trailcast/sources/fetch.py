@@ -11,10 +11,10 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from trailcast.session import ship_package
+from trailcast.sources.sinks import stored_once
 
 RESPONSE_SCHEMA = ("trail string, kind string, day date, latitude double, longitude double, "
                    "payload string")
@@ -44,13 +44,6 @@ def fetch_json(requests: DataFrame, fetcher: Callable[[dict], str | None],
 
 
 def daily_snapshot(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """The table stored at ``path`` (one folder per run day), built and stored first
-    if no committed copy is there yet.  Nothing is ever deleted: an attempt
-    that died before committing left only Spark's temporary files, which
-    readers ignore, and the new attempt appends beside them."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        pass
-    build().write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+    """The responses stored below ``path`` (one folder per run day), built and stored first if no
+    finished copy is there yet."""
+    return stored_once(spark, path, build)

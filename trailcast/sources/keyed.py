@@ -11,10 +11,11 @@ the current rows to a new folder when the log grows long.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trailcast.sources.sinks import children, read_if_stored
+
 BATCH = "batch"
 DELETED = "_deleted"
 
@@ -26,12 +27,11 @@ class KeyedTable:
         self.spark = spark
         self.path = path
         self.keys = list(keys)
+        self.skipped: list[int] = []  # batches to leave out when reading
 
     def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.path)
-        except AnalysisException:
-            return None
+        log = read_if_stored(self.spark, self.path)
+        return log.where(~F.col(BATCH).isin(self.skipped)) if log is not None and self.skipped else log
 
     def exists(self) -> bool:
         return self._log() is not None
@@ -71,13 +71,15 @@ class KeyedTable:
         live = best.where(~F.col(f"_r.{DELETED}"))
         return live.select(*self.keys, *[F.col(f"_r.{c}").alias(c) for c in cols if c != DELETED])
 
-    def last_batch(self) -> int:
-        """Highest batch number stored, -1 when empty."""
-        log = self._log()
-        if log is None:
-            return -1
-        v = log.agg(F.max(BATCH)).first()[0]
-        return -1 if v is None else int(v)
+    def current_or_empty(self, schema: str) -> DataFrame:
+        """The current rows in the columns of ``schema``; no rows if nothing is stored."""
+        empty = self.spark.createDataFrame([], schema)
+        rows = self.current()
+        return empty if rows is None else rows.select(empty.columns)
+
+    def batches(self) -> set[int]:
+        """The numbers of the stored batches, from the folder names."""
+        return {int(path.rpartition("=")[2]) for path in children(self.spark, self.path)}
 
     def compact(self, new_path: str) -> "KeyedTable":
         """Write the current rows as batch 0 of a new table at ``new_path``."""

@@ -8,9 +8,13 @@ uncommitted folder that no reader picks up; rerunning writes a new one.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from trailcast.session import run_dir
+from trailcast.session import new_run_name, run_dir
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet",
@@ -33,3 +37,42 @@ def write_run_table(spark: SparkSession, df: DataFrame, name: str,
     """
     path = write_table(df, run_dir(spark, name), partition_by=partition_by)
     return path, spark.read.parquet(path)
+
+
+def children(spark: SparkSession, path: str, having: str | None = None) -> list[str]:
+    """Visible files and folders below ``path`` in name order, none if there is no ``path``;
+    with ``having``, only the folders that hold a file of that name."""
+    jvm = spark.sparkContext._jvm
+    place = jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(place):
+        return []
+    found = [status.getPath() for status in files.listStatus(place)]
+    found = [p for p in found if not p.getName().startswith(("_", "."))]
+    if having:
+        found = [p for p in found if files.exists(jvm.org.apache.hadoop.fs.Path(p, having))]
+    return sorted(p.toString() for p in found)
+
+
+def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if nothing has been stored there yet."""
+    return spark.read.parquet(path) if children(spark, path) else None
+
+
+def stored_once(spark: SparkSession, root: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The newest finished table below ``root``, built and written first if there is none.
+
+    Every attempt writes to a folder of its own, so one that stopped half-way or runs at the
+    same time does no harm.
+    """
+    if not children(spark, root, having="_SUCCESS"):
+        write_table(build(), f"{root}/{new_run_name()}")
+    return spark.read.parquet(children(spark, root, having="_SUCCESS")[-1])
+
+
+def fingerprint(*tables: DataFrame, **method) -> str:
+    """A short name for the rows of ``tables`` and the settings in ``method``: it changes when any
+    row or setting does, and not with row order.  One aggregate over each table."""
+    seen = [tuple(t.select(F.count(F.lit(1)), F.sum(F.xxhash64(*t.columns).cast("decimal(20,0)"))).first())
+            for t in tables]
+    return hashlib.sha1(repr((seen, sorted(method.items()))).encode()).hexdigest()[:16]

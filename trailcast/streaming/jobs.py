@@ -85,7 +85,8 @@ def current_predictions_stream(spark: SparkSession, folder: str, late_days: int
     run_to_table(newest_prediction_updates(read_stream(spark, folder, "prediction_history", max_files),
                                            late_days),
                  table, out + "/checkpoint")
-    return table.current().select("trail", "forecast_day", "chance_open", "run_ts", "run_date")
+    return table.current_or_empty(
+        "trail string, forecast_day date, chance_open double, run_ts timestamp_ntz, run_date date")
 
 
 # ---------------------------------------------------------------- posts
@@ -112,7 +113,7 @@ def daily_status_stream(spark: SparkSession, folder: str, late_days: int | None
     table = KeyedTable(spark, out + "/table", ["trail", "day"])
     run_to_table(last_status_updates(read_stream(spark, folder, "trail_posts", max_files), late_days),
                  table, out + "/checkpoint")
-    return table.current().select("trail", "day", "last_status", "label", "posts")
+    return table.current_or_empty("trail string, day date, last_status string, label int, posts bigint")
 
 
 # ---------------------------------------------------------------- forecasts
@@ -137,5 +138,6 @@ def forecast_payload_stream(spark: SparkSession, folder: str, late_days: int | N
     run_to_table(newest_forecast_updates(read_stream(spark, folder, "forecast_payloads", max_files),
                                          late_days),
                  table, out + "/checkpoint")
-    return table.current().select("trail", "day", "fetch_id", "fetched_at", "tmax", "wind_speed",
-                                  "pop", "rain_in", "expected_rain_in")
+    return table.current_or_empty(
+        "trail string, day date, fetch_id bigint, fetched_at timestamp, tmax double, wind_speed double, "
+        "pop double, rain_in double, expected_rain_in double")
