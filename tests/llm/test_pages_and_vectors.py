@@ -89,7 +89,17 @@ def test_main_text(spark):
                                "url string, html string, text string")
     out = {r.url[-1]: r.text for r in wrappers.extract(df).collect()}
     assert out["0"] == out["1"] == "Big & new\n\nOne two three\n\nFour five"
-    assert out["2"] == out["3"] == ""
+    assert out["2"] == out["3"] == out["6"] == ""
+    assert (out["4"], out["5"]) == ("plain words", "a")
     assert wrappers.extract(df.limit(0)).count() == 0
     lone = df.where("html in ('plain words', '<p>a')")
     assert {r.text for r in wrappers.extract(lone).collect()} == {"plain words", "a"}
+
+
+def test_main_text_of_a_host_with_two_layouts(spark):
+    # invented pages: some hold their text in an article element, some in plain ones
+    pages = {"1": "<nav>Menu</nav><article><p>One</article><div>More", "2": "<nav>Menu</nav><div><p>Two</div>",
+             "3": "<main>Three</main><div>More", "4": "<div>Four</div><footer>End"}
+    for host in ("http://b.example/", ""):
+        df = spark.createDataFrame([(host + k, p) for k, p in pages.items()], "url string, html string")
+        assert {r.url[-1]: r.text for r in wrappers.extract(df).collect()} == {"1": "One", "2": "Two", "3": "Three", "4": "Four"}

@@ -37,6 +37,7 @@ AROUND_WORDS = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|prom
 _SKIPPED = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)|<![^>]*>", re.S | re.I)
 _TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)")
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+_ARTICLE = re.compile(r"(?:^|/)(?:article|main)(?:[./]|$)")
 _VOID = set("area base col embed hr input link meta param source track".split())
 _CLOSES = {"p": {"p"}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"},
            "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "option": {"option"}}
@@ -115,14 +116,15 @@ def _is_around(slot: str) -> bool:
 
 
 def main_slots(wrapper: list[str]) -> list[str]:
-    """Paths of the wrapper's slots that hold main text.
+    """Paths of the wrapper's slots that can hold main text: all but surroundings."""
+    return [s for s in dict.fromkeys(token.rstrip("+?") for token in wrapper) if not _is_around(s)]
 
-    Surroundings are left out; if an article or main element remains, only slots in it count.
-    """
-    slots = dict.fromkeys(token.rstrip("+?") for token in wrapper)
-    inside = [s for s in slots if not _is_around(s)]
-    article = [s for s in inside if re.search(r"(?:^|/)(?:article|main)(?:[./]|$)", s)]
-    return article or inside
+
+def main_text(page: str | None, slots: set[str]) -> str:
+    """Text of the page in these slots; if it has some in an article or main element, only that."""
+    found = [(path, words) for path, words in blocks(page) if path in slots]
+    article = [(path, words) for path, words in found if _ARTICLE.search(path)]
+    return "\n\n".join(words for _, words in article or found)
 
 
 def infer_wrappers(pages: DataFrame, host: str = "host", page: str = "html") -> DataFrame:
@@ -168,11 +170,7 @@ def extract(df: DataFrame, url: str = "url", page: str = "html", out: str = "tex
 
     @F.arrow_udf("string")
     def text(pages: pa.Array, slots: pa.Array) -> pa.Array:
-        out = []
-        for p, s in zip(pages, slots):
-            wanted = set(s.as_py() or ())
-            out.append("\n\n".join(words for path, words in blocks(p.as_py()) if path in wanted))
-        return pa.array(out, pa.string())
+        return pa.array([main_text(p.as_py(), set(s.as_py() or ())) for p, s in zip(pages, slots)], pa.string())
 
     return (hosted.join(sized_broadcast(wrappers, MOST_HOSTS), "_host", "left")
             .withColumn(out, text(F.col(page), F.col("_main"))).drop("_host", "_main"))
