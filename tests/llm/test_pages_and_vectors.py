@@ -103,3 +103,16 @@ def test_main_text_of_a_host_with_two_layouts(spark):
     for host in ("http://b.example/", ""):
         df = spark.createDataFrame([(host + k, p) for k, p in pages.items()], "url string, html string")
         assert {r.url[-1]: r.text for r in wrappers.extract(df).collect()} == {"1": "One", "2": "Two", "3": "Three", "4": "Four"}
+
+
+def test_texts_that_pages_share_are_left_out(spark, monkeypatch):
+    # an invented site: a notice and an advert in plain elements, the advert not on every page
+    monkeypatch.setattr(wrappers, "GROUP", 4)
+    page = "<div>We moved.</div><div><h2>Title {0}</h2><p>Text {0}<p>More {0}</div>{1}<div>Call us</div>"
+    pages = [page.format(i, "<section>Buy now</section>" * (i % 2)) for i in range(40)] + ["<article>Alone</article>"]
+    df = spark.createDataFrame([(f"http://c.example/{i}", i, p) for i, p in enumerate(pages)], "url string, id int, html string")
+    out = {r.id: r.text for r in wrappers.extract(df).collect()}
+    assert out == {i: f"Title {i}\n\nText {i}\n\nMore {i}" for i in range(40)} | {40: "Alone"}
+    # copies of one text tell nothing about a template
+    assert {r.text for r in wrappers.extract(df.where("id = 1").withColumn("n", wrappers.F.explode(wrappers.F.sequence(
+        wrappers.F.lit(1), wrappers.F.lit(5))))).collect()} == {"We moved.\n\nTitle 1\n\nText 1\n\nMore 1\n\nBuy now\n\nCall us"}

@@ -1,18 +1,22 @@
 """Main text of web pages by wrappers inferred from the pages of a host.
 
-A page is read as a stream of block tags and text slots.  The streams of a host are
-aligned one after another into a wrapper, a regular expression without alternatives:
-parts that follow themselves become repeated groups, parts that only some pages have
-become optional, and texts become slots.  The wrapper's slots are then sorted into main
-text and surroundings, and every page is cut at the slots of its host's main text.
+A page is read as a stream of text blocks with their paths of open tags; known surroundings
+such as menus and footers are left out.  The streams of a host are aligned one after
+another into a wrapper: texts that its pages share, in the same order, are the template,
+and between them texts that differ become slots, repeated or optional where pages differ in
+number.  A page's main text is what it has in the slots.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
-from difflib import SequenceMatcher
+from functools import lru_cache
+from hashlib import blake2b
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,7 +27,8 @@ from trailcast.operators.relational import sized_broadcast
 from trailcast.session import ship_package
 
 MOST_HOSTS = 100_000  # up to so many hosts their wrappers are broadcast, beyond that joined
-SLOT = "#"
+GROUP = 64  # about so many streams of a host are aligned in one group
+LEAST_PAGES = 3  # so many pages with different main text must share a text of the template
 
 # Tags that stay inside a block of text.
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
@@ -78,99 +83,190 @@ def blocks(page: str | None) -> Iterator[tuple[str, str]]:
     yield from block()
 
 
-def fold(stream: list[str]) -> list[str]:
-    """The stream with parts that follow themselves folded into one group, marked ``+``."""
-    out: list[str] = []
-    for token in stream:
-        if not out or out[-1].rstrip("+") != token:
-            out.append(token)
-        else:
-            out[-1] = token + "+"
-    return out
+@lru_cache(10_000)
+def _is_around(path: str) -> bool:
+    for step in path.split("/"):
+        tag, _, marks = step.partition(".")
+        if tag in AROUND_TAGS or AROUND_WORDS.search(marks):
+            return True
+    return False
 
 
-def align(wrapper: list[str], stream: list[str]) -> list[str]:
-    """The wrapper widened so that it also fits ``stream``.
+def main_blocks(page: str | None) -> Iterator[tuple[str, str]]:
+    """The page's blocks outside of known surroundings."""
+    return ((path, words) for path, words in blocks(page) if not _is_around(path))
 
-    Parts that only one of the two has become optional, marked ``?``; a part that repeats
-    in either becomes repeated.
+
+def digest(path: str, words: str) -> str:
+    """Stands for a text at a path."""
+    return blake2b(f"{path}\n{words}".encode("utf-8", "replace"), digest_size=8).hexdigest()
+
+
+class Part(NamedTuple):
+    """Part of a wrapper: a text that ``pages`` pages share, or a slot if ``text`` is empty.
+
+    Written as ``path#text:pages`` or ``path``, then ``+`` if it repeats and ``?`` if it is optional.
     """
-    bare = lambda token: token.rstrip("+?")
-    mark = lambda token: token if token.endswith("?") else token + "?"
+
+    path: str
+    text: str = ""
+    pages: int = 0
+    repeats: bool = False
+    optional: bool = False
+
+    @classmethod
+    def read(cls, token: str) -> Part:
+        bare = token.rstrip("+?")
+        path, _, text = bare.partition("#")
+        text, _, pages = text.partition(":")
+        return cls(path, text, int(pages or 0), "+" in token[len(bare):], token.endswith("?"))
+
+    def __str__(self) -> str:
+        return self.path + f"#{self.text}:{self.pages}" * bool(self.text) + "+" * self.repeats + "?" * self.optional
+
+
+def fold(stream: list[str]) -> list[str]:
+    """The stream with equal parts folded into the first, marked ``+``."""
+    return [token + "+" * (n > 1) for token, n in Counter(stream).items()]
+
+
+def page_stream(page: str | None) -> list[str]:
+    """The page as a wrapper that fits only itself."""
+    return fold([str(Part(re.sub("[#+?]", "-", path), digest(path, words), 1)) for path, words in main_blocks(page)])
+
+
+def _shared(left: list[Part], right: list[Part]) -> list[tuple[int, int]]:
+    """Positions of the most texts that both have in the same order."""
+    at = {part.text: j for j, part in enumerate(right) if part.text}
+    pairs = [(i, at[part.text]) for i, part in enumerate(left) if part.text in at]
+    ends: list[int] = []  # by length, the lowest position in ``right`` where a run of it ends
+    runs: list[int] = []  # and the pair that ends there
+    before = []
+    for n, (_, j) in enumerate(pairs):
+        k = bisect_left(ends, j)
+        ends[k:k + 1], runs[k:k + 1] = [j], [n]
+        before.append(runs[k - 1] if k else -1)
+    found, n = [], runs[-1] if runs else -1
+    while n >= 0:
+        found.append(pairs[n])
+        n = before[n]
+    return found[::-1]
+
+
+def _differing(left: list[Part], right: list[Part]) -> list[Part]:
+    """Parts between two shared texts: one slot for each path that both have, else the parts of the one that has it."""
+    both = {part.path for part in left} & {part.path for part in right}
+    order: list[tuple[str, str]] = []
+    found: dict[tuple[str, str], tuple[list[Part], list[Part]]] = {}
+    for side, parts in enumerate((left, right)):
+        at = 0
+        for part in parts:
+            key = part.path, "" if part.path in both else part.text
+            if key not in found:
+                found[key] = [], []
+                order.insert(at, key)
+                at += 1
+            elif not found[key][side]:
+                at = max(at, order.index(key) + 1)
+            found[key][side].append(part)
     out = []
-    for kind, a, b, c, d in SequenceMatcher(None, [*map(bare, wrapper)], [*map(bare, stream)], False).get_opcodes():
-        if kind == "equal":
-            out += [bare(x) + "+" * ("+" in x[-2:] or "+" in y[-2:]) + "?" * (x.endswith("?") or y.endswith("?"))
-                    for x, y in zip(wrapper[a:b], stream[c:d])]
-        else:
-            out += [mark(token) for token in wrapper[a:b] + stream[c:d]]
+    for path, text in order:
+        sides = found[path, text]
+        parts = sides[0] + sides[1]
+        repeats = max(map(len, sides)) > 1 or any(part.repeats for part in parts)
+        optional = path not in both or any(part.optional for part in parts)
+        out.append(Part(path, text, max(part.pages for part in parts) if text else 0, repeats, optional))
     return out
 
 
-def _is_around(slot: str) -> bool:
-    for step in slot.split("/"):
-        tag, _, marks = step.partition(".")
-        if tag in AROUND_TAGS or AROUND_WORDS.search(marks):
-            return True
-    return False
+def _aligned(left: list[Part], right: list[Part]) -> list[Part]:
+    out, i, j = [], 0, 0
+    for a, b in _shared(left, right):
+        x, y = left[a], right[b]
+        out += _differing(left[i:a], right[j:b])
+        out.append(Part(x.path, x.text, x.pages + y.pages, x.repeats or y.repeats, x.optional or y.optional))
+        i, j = a + 1, b + 1
+    return out + _differing(left[i:], right[j:])
 
 
-def main_slots(wrapper: list[str]) -> list[str]:
-    """Paths of the wrapper's slots that can hold main text: all but surroundings."""
-    return [s for s in dict.fromkeys(token.rstrip("+?") for token in wrapper) if not _is_around(s)]
+def align(wrapper: list[str], stream: list[str]) -> list[str]:
+    """The wrapper widened so that it also fits ``stream``.
+
+    Texts that both have stay.  Between them differing texts at a path become its slot;
+    parts that only one of the two has become optional, marked ``?``, and a part that
+    repeats in either becomes repeated.
+    """
+    return [*map(str, _aligned([*map(Part.read, wrapper)], [*map(Part.read, stream)]))]
 
 
-def main_text(page: str | None, slots: set[str]) -> str:
-    """Text of the page in these slots; if it has some in an article or main element, only that."""
-    found = [(path, words) for path, words in blocks(page) if path in slots]
+def template(wrapper: list[str]) -> list[str]:
+    """Digests of the wrapper's own texts; what fewer than ``LEAST_PAGES`` pages share counts as a slot."""
+    return [part.text for part in map(Part.read, wrapper) if part.pages >= LEAST_PAGES]
+
+
+def main_text(page: str | None, shared: set[str]) -> str:
+    """Text of the page outside the template; if it has some in an article or main element, only that."""
+    found = [(path, words) for path, words in main_blocks(page) if not shared or digest(path, words) not in shared]
     article = [(path, words) for path, words in found if _ARTICLE.search(path)]
     return "\n\n".join(words for _, words in article or found)
 
 
 def infer_wrappers(pages: DataFrame, host: str = "host", page: str = "html") -> DataFrame:
-    """``host``, its ``wrapper`` and the paths of its ``main`` slots.
+    """``host``, its ``wrapper`` and the digests of its ``template``.
 
-    Equal folded streams of a host count once.  They are aligned in two steps, first in up to
-    64 pieces per host, then across the pieces, so no host is gathered page by page.
+    Pages of equal main blocks count once.  Streams are aligned in rounds: each aligns groups
+    of about ``GROUP`` streams or wrappers of a host, until one wrapper is left.
     """
     ship_package(pages.sparkSession)
 
     @F.arrow_udf("array<string>")
-    def folded(texts: pa.Array) -> pa.Array:
-        return pa.array([fold([path for path, _ in blocks(t.as_py())]) for t in texts], pa.list_(pa.string()))
+    def stream(texts: pa.Array) -> pa.Array:
+        return pa.array([page_stream(t.as_py()) for t in texts], pa.list_(pa.string()))
 
     def merged(table: pa.Table) -> pa.Table:
         streams = sorted(table.column("stream").to_pylist(), key=lambda s: (-len(s), s))
-        wrapper = streams[0]
-        for stream in streams[1:]:
-            wrapper = align(wrapper, stream)
-        return pa.table({"host": table.column("host")[:1], "stream": pa.array([wrapper], pa.list_(pa.string()))})
-
-    streams = pages.select(F.col(host).alias("host"), folded(F.col(page)).alias("stream")).distinct()
-    pieces = streams.withColumn("piece", F.pmod(F.hash("stream"), F.lit(64))).groupBy("host", "piece").applyInArrow(
-        merged, "host string, stream array<string>")
-    wrappers = pieces.groupBy("host").applyInArrow(merged, "host string, stream array<string>")
+        wrapper = [*map(Part.read, streams[0])]
+        for other in streams[1:]:
+            wrapper = _aligned(wrapper, [*map(Part.read, other)])
+        return pa.table({"host": table.column("host")[:1], "pieces": table.column("pieces")[:1],
+                         "stream": pa.array([[*map(str, wrapper)]], pa.list_(pa.string()))})
+
+    in_groups = lambda n: F.ceil(n / GROUP).cast("long")
+    streams = pages.select(F.col(host).alias("host"), stream(F.col(page)).alias("stream")).distinct().checkpoint()
+    large = streams.groupBy("host").count().where(F.col("count") > GROUP).checkpoint()
+    most = large.agg(F.max("count")).first()[0] or 1
+    wrappers = streams.join(sized_broadcast(large, MOST_HOSTS), "host", "left").select(
+        "host", F.coalesce("count", F.lit(1)).alias("pieces"), "stream")
+    while True:
+        wrappers = (wrappers.withColumn("pieces", in_groups(F.col("pieces")))
+                    .withColumn("piece", F.pmod(F.xxhash64("stream"), F.col("pieces"))).groupBy("host", "pieces", "piece")
+                    .applyInArrow(merged, "host string, pieces long, stream array<string>"))
+        if most <= GROUP:
+            break
+        most = -(-most // GROUP)
 
     @F.arrow_udf("array<string>")
-    def main(found: pa.Array) -> pa.Array:
-        return pa.array([main_slots(w.as_py()) for w in found], pa.list_(pa.string()))
+    def shared(found: pa.Array) -> pa.Array:
+        return pa.array([template(w.as_py()) for w in found], pa.list_(pa.string()))
 
-    return wrappers.select("host", F.col("stream").alias("wrapper"), main(F.col("stream")).alias("main"))
+    return wrappers.select("host", F.col("stream").alias("wrapper"), shared(F.col("stream")).alias("template"))
 
 
 def extract(df: DataFrame, url: str = "url", page: str = "html", out: str = "text") -> DataFrame:
     """``df`` with the main text of each page: blocks in page order, joined by empty lines.
 
     Null and empty pages, and pages without main text, give an empty text.  Pages without a
-    host are taken together.  An existing column ``out`` is replaced.
+    host have no template.  An existing column ``out`` is replaced.
     """
     ship_package(df.sparkSession)
     hosted = df.withColumn("_host", url_host(url))
-    wrappers = infer_wrappers(hosted, "_host", page).select(F.col("host").alias("_host"), F.col("main").alias("_main")).checkpoint()
+    wrappers = infer_wrappers(hosted.where("_host != ''"), "_host", page)
+    templates = wrappers.select(F.col("host").alias("_host"), F.col("template").alias("_template")).where(
+        F.size("_template") > 0).checkpoint()
 
     @F.arrow_udf("string")
-    def text(pages: pa.Array, slots: pa.Array) -> pa.Array:
-        return pa.array([main_text(p.as_py(), set(s.as_py() or ())) for p, s in zip(pages, slots)], pa.string())
+    def text(pages: pa.Array, shared: pa.Array) -> pa.Array:
+        return pa.array([main_text(p.as_py(), set(s.as_py() or ())) for p, s in zip(pages, shared)], pa.string())
 
-    return (hosted.join(sized_broadcast(wrappers, MOST_HOSTS), "_host", "left")
-            .withColumn(out, text(F.col(page), F.col("_main"))).drop("_host", "_main"))
+    return (hosted.join(sized_broadcast(templates, MOST_HOSTS), "_host", "left")
+            .withColumn(out, text(F.col(page), F.col("_template"))).drop("_host", "_template"))
