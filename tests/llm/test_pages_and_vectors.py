@@ -116,3 +116,11 @@ def test_texts_that_pages_share_are_left_out(spark, monkeypatch):
     # copies of one text tell nothing about a template
     assert {r.text for r in wrappers.extract(df.where("id = 1").withColumn("n", wrappers.F.explode(wrappers.F.sequence(
         wrappers.F.lit(1), wrappers.F.lit(5))))).collect()} == {"We moved.\n\nTitle 1\n\nText 1\n\nMore 1\n\nBuy now\n\nCall us"}
+
+
+def test_wrappers_do_not_grow_with_ids_of_pages(spark, monkeypatch):
+    monkeypatch.setattr(wrappers, "GROUP", 4)
+    df = spark.createDataFrame([("d", f"<div id='post-{i}' class='p{i}'><p>Text {i}</div><div id=n{i}>Hello</div>") for i in range(30)],
+                               "host string, html string")
+    row = wrappers.infer_wrappers(df).first()
+    assert row.wrapper == ["div/p", f"div#{wrappers.digest('div', 'Hello')}:30"] and len(row.template) == 1

@@ -26,7 +26,7 @@ from trailcast.llm.urls import url_host
 from trailcast.operators.relational import sized_broadcast
 from trailcast.session import ship_package
 
-MOST_HOSTS = 100_000  # up to so many hosts their wrappers are broadcast, beyond that joined
+MOST_TEXTS = 500_000  # up to so many texts in all templates these are broadcast, beyond that joined
 GROUP = 64  # about so many streams of a host are aligned in one group
 LEAST_PAGES = 3  # so many pages with different main text must share a text of the template
 
@@ -97,9 +97,14 @@ def main_blocks(page: str | None) -> Iterator[tuple[str, str]]:
     return ((path, words) for path, words in blocks(page) if not _is_around(path))
 
 
+def tags(path: str) -> str:
+    """The path without class, id and role, which may differ on every page."""
+    return re.sub(r"\.[^/]*", "", path)
+
+
 def digest(path: str, words: str) -> str:
-    """Stands for a text at a path."""
-    return blake2b(f"{path}\n{words}".encode("utf-8", "replace"), digest_size=8).hexdigest()
+    """Stands for a text at a path of tags."""
+    return blake2b(f"{tags(path)}\n{words}".encode("utf-8", "replace"), digest_size=8).hexdigest()
 
 
 class Part(NamedTuple):
@@ -132,7 +137,7 @@ def fold(stream: list[str]) -> list[str]:
 
 def page_stream(page: str | None) -> list[str]:
     """The page as a wrapper that fits only itself."""
-    return fold([str(Part(re.sub("[#+?]", "-", path), digest(path, words), 1)) for path, words in main_blocks(page)])
+    return fold([str(Part(tags(path), digest(path, words), 1)) for path, words in main_blocks(page)])
 
 
 def _shared(left: list[Part], right: list[Part]) -> list[tuple[int, int]]:
@@ -235,7 +240,7 @@ def infer_wrappers(pages: DataFrame, host: str = "host", page: str = "html") ->
     streams = pages.select(F.col(host).alias("host"), stream(F.col(page)).alias("stream")).distinct().checkpoint()
     large = streams.groupBy("host").count().where(F.col("count") > GROUP).checkpoint()
     most = large.agg(F.max("count")).first()[0] or 1
-    wrappers = streams.join(sized_broadcast(large, MOST_HOSTS), "host", "left").select(
+    wrappers = streams.join(sized_broadcast(large), "host", "left").select(
         "host", F.coalesce("count", F.lit(1)).alias("pieces"), "stream")
     while True:
         wrappers = (wrappers.withColumn("pieces", in_groups(F.col("pieces")))
@@ -268,5 +273,6 @@ def extract(df: DataFrame, url: str = "url", page: str = "html", out: str = "tex
     def text(pages: pa.Array, shared: pa.Array) -> pa.Array:
         return pa.array([main_text(p.as_py(), set(s.as_py() or ())) for p, s in zip(pages, shared)], pa.string())
 
-    return (hosted.join(sized_broadcast(templates, MOST_HOSTS), "_host", "left")
+    size = templates.agg(F.sum(F.size("_template"))).first()[0] or 0
+    return (hosted.join(F.broadcast(templates) if size <= MOST_TEXTS else templates, "_host", "left")
             .withColumn(out, text(F.col(page), F.col("_template"))).drop("_host", "_template"))
