@@ -145,6 +145,14 @@ def test_secrets_are_confirmed_by_structure():
     lines = "\n".join(text[i:i + 64] for i in range(0, len(text), 64))
     for secret, kind in ((text, "der"), (lines, "der"), (key.hex(), "der"), (token, "jwt"), (ssh, "openssh")):
         assert (kind, 2, 2 + len(secret)) in secrets.find_secrets(f"é {secret} and more")
+    for secret, kind in ((text, "der"), (ssh, "openssh")):
+        for line_break in ("\n    ", "\r\n\t", "\\n", "\\r\\n", "\\\\n"):  # indented, or written out in a string
+            lines = line_break.join(secret[i:i + 64] for i in range(0, len(secret), 64))
+            before = f"é -----BEGIN KEY-----{line_break}"
+            whole = f"{before}{lines}{line_break}-----END KEY-----"
+            assert (kind, len(before), len(before + lines)) in secrets.find_secrets(whole)
+            assert lines[-20:] not in secrets.redact(whole)
+    assert ("der", 43, 43 + len(text)) in secrets.find_secrets("M" + "A" * 39 + "\n  " + text)
     for plain in ("M" + "abcd" * 40, "eyJhbGci.eyJzdWI.x", text[:60] + text[80:], "3082" + "ab" * 60):
         assert not [s for s in secrets.find_secrets(plain) if s[0] in secrets.CONFIRMED_KINDS]
 

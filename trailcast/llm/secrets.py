@@ -32,10 +32,13 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
                      re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-# A DER sequence starts with byte 0x30: "M" in base64.  Lines of a key file may break the run.
-_DER_BASE64 = re.compile(r"(?<![A-Za-z0-9+/])M[A-Za-z0-9+/]{31}(?:[A-Za-z0-9+/]|\r?\n(?=[A-Za-z0-9+/]))*={0,2}")
+# Lines of a key may be indented, and in a quoted string their breaks are written out as \n or \r\n.
+_BREAK = re.compile(r"(?:\r?\n|(?:\\+r)?\\+n)[ \t]*")
+_BASE64_LINES = re.compile(rf"[A-Za-z0-9+/]+(?:{_BREAK.pattern}[A-Za-z0-9+/]+)*={{0,2}}")
+# A DER sequence starts with byte 0x30: "M" and one of the first 16 letters in base64.
+_DER_BASE64 = re.compile(r"M(?:(?<![A-Za-z0-9+/]M)|(?<=\\nM))[A-P][A-Za-z0-9+/]{30}")
 _DER_HEX = re.compile(r"(?<![0-9A-Fa-f])30(?:[0-9A-Fa-f]{2}){22,}")
-_OPENSSH = re.compile(r"b3BlbnNzaC1rZXktdjEA(?:[A-Za-z0-9+/]|\r?\n(?=[A-Za-z0-9+/]))+={0,2}")
+_OPENSSH = re.compile(r"b3BlbnNzaC1rZXktdjEA")
 _SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.[A-Za-z0-9_-]*")
 
 
@@ -104,7 +107,7 @@ def openssh_private_key(data: bytes) -> int:
 
 def _decoded(text: str) -> bytes:
     """Base64 of either alphabet; an incomplete last group is ignored."""
-    text = text.translate({13: None, 10: None, 45: "+", 95: "/"}).rstrip("=")
+    text = _BREAK.sub("", text).translate({45: "+", 95: "/"}).rstrip("=")
     text = text[:-1] if len(text) % 4 == 1 else text
     return base64.b64decode(text + "=" * (-len(text) % 4))
 
@@ -112,19 +115,26 @@ def _decoded(text: str) -> bytes:
 def _base64_end(text: str, start: int, end: int, size: int) -> int:
     """Where the base64 of the first ``size`` bytes ends in ``text[start:end]``, padding included."""
     left = -(-size * 4 // 3)
-    for i in range(start, end):
-        left -= text[i] not in "\r\n"
-        if not left:
-            while i + 1 < end and text[i + 1] == "=":
-                i += 1
-            return i + 1
+    for line in [*_BREAK.finditer(text, start, end), None]:
+        stop = line.start() if line else end
+        if left <= stop - start:
+            start += left
+            while start < end and text[start] == "=":
+                start += 1
+            return start
+        left -= stop - start
+        start = line.end() if line else end
     return end
 
 
-def _keys(text: str, kind: str, found: Iterator[re.Match], size_of: Callable[[bytes], int]) -> Iterator[Span]:
-    for m in found:
-        if size := size_of(_decoded(m[0])):
-            yield kind, m.start(), _base64_end(text, *m.span(), size)
+def _keys(text: str, kind: str, starts: re.Pattern, size_of: Callable[[bytes], int]) -> Iterator[Span]:
+    end = 0
+    for m in starts.finditer(text):
+        if m.start() >= end:
+            lines = _BASE64_LINES.match(text, m.start())
+            if size := size_of(_decoded(lines[0])):
+                end = _base64_end(text, *lines.span(), size)
+                yield kind, m.start(), end
 
 
 def _is_object(part: str, name: str | None = None) -> bool:
@@ -136,11 +146,11 @@ def _is_object(part: str, name: str | None = None) -> bool:
 
 
 def _confirmed(text: str) -> Iterator[Span]:
-    yield from _keys(text, "der", _DER_BASE64.finditer(text), der_private_key)
+    yield from _keys(text, "der", _DER_BASE64, der_private_key)
     for m in _DER_HEX.finditer(text):
         if size := der_private_key(bytes.fromhex(m[0])):
             yield "der", m.start(), m.start() + 2 * size
-    yield from _keys(text, "openssh", _OPENSSH.finditer(text), openssh_private_key)
+    yield from _keys(text, "openssh", _OPENSSH, openssh_private_key)
     for m in _SIGNED.finditer(text):
         if _is_object(m[1], "alg") and _is_object(m[2]):
             yield "jwt", *m.span()
