@@ -33,9 +33,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each near-duplicate group; of rows with the same id, one."""
-    first = near_duplicates(docs, shingle=3, distance=2).where("component_id = doc_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """One document of each near-duplicate group, the one with the smallest id.
+
+    Documents without an id take part and come last, so one stays only if its group has no id.
+    Different texts with the same id are documents of their own: both stay unless they are
+    near duplicates.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text"))
+    rows = docs.withColumn("_row", row)
+    first = near_duplicates(rows, "_row", shingle=3, distance=2).where("component_id = _row").select("_row")
+    return rows.join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer as Library
 
+import corpus_pipeline
 from trailcast.llm import bpe, mixing, quality, secrets, simhash, toxicity
 from trailcast.llm.components import connected_components
 from trailcast.llm.words import hashed_words
@@ -198,3 +199,11 @@ def test_components_of_a_chain_and_a_hub(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (None, 3), (200, 150)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {i: 0 for i in range(41)} | {i: 100 for i in [*range(100, 160), 200]}
+
+
+def test_near_duplicate_stage_keeps_texts_without_or_with_shared_ids(spark):
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(60)) for x in "abcd")
+    rows = [(1, a), (1, a), (1, b), (2, b), (3, a), (None, a), (None, c), (None, c), (None, d), (4, None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, df, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, a), (1, b), (None, c), (None, d), (4, None)], key=str)
