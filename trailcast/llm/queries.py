@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailcast.llm.bpe import Tokenizer, token_count
+from trailcast.llm.counting import with_token_counts
 from trailcast.llm.labelled import labelled_sample, text_checksum
 from trailcast.llm.mixing import plan_mix, with_copies, word_count
 from trailcast.llm.quality import fit_quality
@@ -102,6 +103,17 @@ def encode_documents(spark: SparkSession, folder: str, tokenizer: str | None = N
                           F.sha2(codec.decode(), 256).alias("decoded_sha256"))
 
 
+TOKEN_LIMIT = 4096  # tokens a model reads at once
+
+
+def count_tokens(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Length of every document in bytes and in tokens, and whether it is over the limit of a model."""
+    documents = read(spark, folder, "documents").select("doc_id", "text")
+    return with_token_counts(documents, tokenizer).select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_tokens",
+        (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+
+
 # Hosts with their subdomains and starts of paths, and what becomes of their pages.
 URL_RULES = """
     SELECT * FROM VALUES
