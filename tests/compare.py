@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["trail_sites", "trail_posts", "station_daily", "forecast_payloads",
+TABLES = ["trail_sites", "trail_posts", "station_daily", "station_sites", "forecast_payloads",
           "day_summaries", "prediction_history"]
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from trailcast.operators import boosting
 from trailcast.plans import models as M
 from trailcast.plans import upkeep as U
+from trailcast.sources.registry import ModelRegistry
 
 
 @pytest.fixture(scope="module")
@@ -143,8 +144,10 @@ def test_missing_feature_is_named_for_each_trail(spark, planted):
     assert len(report) == 2 and all(r.missing == ["prcp_5d"] and not r.ready for r in report)
 
 
-def test_retrain_from_start_to_end_with_few_settings(spark, planted):
-    summary = M.retrain_and_publish(planted, n_candidates=3).toPandas()
+def test_retrain_from_start_to_end_with_few_settings(spark, planted, tmp_path):
+    registry = ModelRegistry(spark, str(tmp_path))
+    summary = M.retrain_and_publish(planted, registry, n_candidates=3).toPandas()
+    assert registry.current().select("trail").distinct().count() == 2
     assert set(summary.trail) == {"North Loop", "South Ridge"}
     assert summary.log_loss_val.between(0, math.log(2)).all() and (summary.roc_auc_test > 0.7).all()
     assert summary.candidate_id.between(0, 2).all()

@@ -23,13 +23,14 @@ def total_precip(rain: Column | str, snow: Column | str) -> Column:
 
 
 def expected_precip(amount: Column | str, prob: Column | str, gain: float = 1.0,
-                    floor: float = 0.01) -> Column:
-    """``amount * min(prob * gain, 1)``, with results below ``floor`` set to 0.
+                    floor: float = 0.01, power: float = 1.0) -> Column:
+    """``amount * min(prob * gain, 1) ** power``, with results below ``floor`` set to 0.
 
+    A ``power`` above 1 trusts low chances of rain less.
     A NULL probability gives NULL.  ``least`` is avoided on purpose: it would
     turn a NULL probability into 1.
     """
     p = _col(prob) * F.lit(gain)
     capped = F.when(p > 1, F.lit(1.0)).otherwise(p)
-    value = _col(amount) * capped
+    value = _col(amount) * (capped if power == 1 else F.pow(capped, F.lit(float(power))))
     return F.when(value < F.lit(floor), F.lit(0.0)).otherwise(value)

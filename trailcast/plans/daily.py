@@ -69,9 +69,8 @@ def run_daily(spark: SparkSession, folder: str, history_path: str, as_of: str =
               models: DataFrame | None = None, excluded=None) -> DataFrame:
     """One daily run; publishes and returns the outlook for ``as_of``.
 
-    Scores with ``models`` when given, else with the models stored for the current training
-    rows, which are fitted first if there are none; ``retrain`` searches their settings anew
-    and stores the result.  Predictions carry ``run_ts``
+    Scores with ``models`` when given, else with the published models; ``retrain`` searches
+    their settings anew and publishes the result first.  Predictions carry ``run_ts``
     (default: ``as_of`` 12:00) and are appended to the history at
     ``history_path`` (created if absent, never duplicated).  Errors propagate.
     """
@@ -79,10 +78,9 @@ def run_daily(spark: SparkSession, folder: str, history_path: str, as_of: str =
     fc, sm = weather_snapshot(spark, folder, as_of)
     feats = scoring_features(sm, fc, as_of)
     if models is None:
-        train = M.training_table(spark, folder)
         if retrain:
-            M.retrain_and_publish(train)
-        models = M.stored_models(train)
+            M.train_site_models(spark, folder)
+        models = M.models_in_use(spark, folder)
     preds = M.score_forecast(feats, models).select(
         "trail", "forecast_day", "chance_open",
         F.to_timestamp_ntz(F.lit(run_ts)).alias("run_ts"),

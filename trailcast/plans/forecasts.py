@@ -146,23 +146,29 @@ def scoring_features(summaries: DataFrame, forecasts: DataFrame,
     asked = F.try_to_date("summary_date", "yyyy-MM-dd")
     rows, _ = payloads.parse_day_summaries(summaries.where(
         until_day("fetched_at", d) & (asked >= F.date_sub(d, past_days)) & (asked < d)))
-    observed = newest_per_key(rows, ["trail", "day"], ["fetched_at", "summary_id"],
-                              ["rain_in", "tmax"])
-    observed = observed.select("trail", "day", F.col("rain_in").alias("rain"), "tmax")
     fc = forecasts.where(on_day("fetched_at", d))
     entries, _ = payloads.parse_forecasts(fc)
-    newest_fetch = newest_per_key(entries.select("trail", "fetched_at", "fetch_id").distinct(),
-                                  ["trail"], ["fetched_at", "fetch_id"], ["fetch_id"])
-    forecast = entries.join(newest_fetch, ["trail", "fetch_id"], "left_semi").select(
-        "trail", "day", F.col("expected_rain_in").alias("rain"), "tmax")
-    both = union_prefer([observed, forecast], ["trail", "day"])
-    cols = {**rolling_columns("trail", "day", "rain", "sum", (3, 5), name="prcp"),
-            **rolling_columns("trail", "day", "tmax", "avg", (5,))}
-    feats = both.select("trail", "day", F.col("rain").alias("prcp"),
+    return rolled_features(rows, entries, ["trail"]).where(F.col("day") >= d)
+
+
+def rolled_features(observed: DataFrame, entries: DataFrame, keys: list[str]) -> DataFrame:
+    """Features of every observed and forecast day, from the parsed responses known to each run.
+
+    ``keys`` tell the runs apart: the trail, or the trail and the run date.
+    """
+    observed = newest_per_key(observed, [*keys, "day"], ["fetched_at", "summary_id"], ["rain_in", "tmax"])
+    observed = observed.select(*keys, "day", F.col("rain_in").alias("rain"), "tmax")
+    newest_fetch = newest_per_key(entries.select(*keys, "fetched_at", "fetch_id").distinct(),
+                                  keys, ["fetched_at", "fetch_id"], ["fetch_id"])
+    forecast = entries.join(newest_fetch, [*keys, "fetch_id"], "left_semi").select(
+        *keys, "day", F.col("expected_rain_in").alias("rain"), "tmax")
+    both = union_prefer([observed, forecast], [*keys, "day"])
+    cols = {**rolling_columns(keys, "day", "rain", "sum", (3, 5), name="prcp"),
+            **rolling_columns(keys, "day", "tmax", "avg", (5,))}
+    feats = both.select(*keys, "day", F.col("rain").alias("prcp"),
                         *[c.alias(n) for n, c in cols.items()])
-    filled = feats.select("day", "trail", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c)
-                                            for c in ["prcp", "prcp_3d", "prcp_5d", "tmax_5d"]])
-    return filled.where(F.col("day") >= d)
+    return feats.select("day", *keys, *[F.coalesce(F.col(c), F.lit(0.0)).alias(c)
+                                        for c in ["prcp", "prcp_3d", "prcp_5d", "tmax_5d"]])
 
 
 def build_forecast_features(spark: SparkSession, folder: str, as_of: str = RUN_DAY) -> DataFrame:

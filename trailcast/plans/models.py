@@ -4,14 +4,15 @@ tuning, scoring, metrics and explanations.
 The key is a grouping column, so one Spark job fits every trail: each
 trail's training rows (one per day, so bounded by the calendar) meet in one
 task, where a small NumPy booster fits the trail's model.  Models are
-stored as a long table with one row per (trail, tree, node), in a folder named
-for the training rows: jobs that score or explain load them from there, and
-fit only when no stored model was trained on the same rows.
+stored as a long table with one row per (trail, tree, node).  Jobs that score or
+explain use the published models; only fitting, retraining and promoting publish others.
+Comparisons of models over time store theirs under their training rows instead.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import itertools
 import random
 
@@ -29,6 +30,7 @@ from trailcast.operators.relational import union_all
 from trailcast.plans.forecasts import RUN_DAY, scoring_features
 from trailcast.plans.training import FEATURES, TRAINING_STATION, class_ratios, training_set
 from trailcast.session import new_run_name, run_dir, ship_package, tables_root
+from trailcast.sources.registry import ModelRegistry
 from trailcast.sources.sinks import fingerprint, stored_once, write_table
 from trailcast.sources.tables import read_table
 
@@ -235,35 +237,51 @@ def stored_models(train: DataFrame, weighted: bool = True) -> DataFrame:
                        lambda: fit_by_key(train, pos_weight=global_pos_weight(train) if weighted else 1.0))
 
 
+def model_registry(spark: SparkSession, folder: str, station: str | None = TRAINING_STATION) -> ModelRegistry:
+    """The registry of the models for the tables in ``folder`` and the weather of ``station``."""
+    tag = hashlib.sha1(repr((folder.rstrip("/"), station)).encode()).hexdigest()[:12]
+    return ModelRegistry(spark, f"{tables_root(spark)}/models_in_use/{tag}")
+
+
+def models_in_use(spark: SparkSession, folder: str, station: str | None = TRAINING_STATION) -> DataFrame:
+    """The published models; where none ever were, those for the present training rows are
+    fitted and published."""
+    registry = model_registry(spark, folder, station)
+    current = registry.current()
+    if current is None:
+        current = registry.publish(stored_models(training_table(spark, folder, station)), "first models")
+    return current
+
+
 def fit_site_models(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit one class-weighted model per trail on its training rows; store and return the node table."""
+    """Fit one class-weighted model per trail on its training rows; publish and return the node table."""
     train = training_table(spark, folder)
-    return publish_models(fit_by_key(train, pos_weight=global_pos_weight(train)), train)
+    return model_registry(spark, folder).publish(fit_by_key(train, pos_weight=global_pos_weight(train)), "fitted")
 
 
 # ---------------------------------------------------------------- scoring
 
-def _score_group(features: list[str], id_col: str):
+def _score_group(features: list[str], ids: list[str]):
     def score(rows: pd.DataFrame, nodes: pd.DataFrame) -> pd.DataFrame:
         if rows.empty or nodes.empty:
-            return rows.iloc[0:0][["trail", id_col]].assign(chance_open=np.array([], dtype=float))
+            return rows.iloc[0:0][["trail", *ids]].assign(chance_open=np.array([], dtype=float))
         X = rows[features].to_numpy(dtype=float)
         margin = boosting.predict_margin(nodes, X)
-        return pd.DataFrame({"trail": rows["trail"].to_numpy(), id_col: rows[id_col].to_numpy(),
-                             "chance_open": 1.0 / (1.0 + np.exp(-margin))})
+        return rows[["trail", *ids]].assign(chance_open=1.0 / (1.0 + np.exp(-margin)))
     return score
 
 
 def score_by_key(rows: DataFrame, models: DataFrame, features: list[str] = FEATURES,
-                 id_col: str = "day") -> DataFrame:
+                 ids: tuple[str, ...] = ("day",)) -> DataFrame:
     """Chance of open from each row's own trail model; trails without a model or
-    without rows give nothing.  Rows and nodes of one trail meet in one task."""
+    without rows give nothing.  ``ids`` are the dates that tell a trail's rows apart.
+    Rows and nodes of one trail meet in one task."""
     ship_package(rows.sparkSession)
-    left = rows.select("trail", id_col, *features)
+    left = rows.select("trail", *ids, *features)
     right = models.select(*NODE_COLUMNS)
-    schema = f"trail string, {id_col} date, chance_open double"
+    schema = f"trail string, {''.join(f'{i} date, ' for i in ids)}chance_open double"
     return (left.groupBy("trail").cogroup(right.groupBy("trail"))
-            .applyInPandas(_score_group(features, id_col), schema))
+            .applyInPandas(_score_group(features, list(ids)), schema))
 
 
 def score_forecast(features_df: DataFrame, models: DataFrame) -> DataFrame:
@@ -274,8 +292,8 @@ def score_forecast(features_df: DataFrame, models: DataFrame) -> DataFrame:
 
 
 def score_forecast_features(spark: SparkSession, folder: str, as_of: str = RUN_DAY) -> DataFrame:
-    """Score the run day's forecast features with each trail's fitted model."""
-    models = stored_models(training_table(spark, folder))
+    """Score the run day's forecast features with each trail's model in use."""
+    models = models_in_use(spark, folder)
     feats = scoring_features(read_table(spark, folder, "day_summaries"),
                              read_table(spark, folder, "forecast_payloads"), as_of)
     return score_forecast(feats, models)
@@ -291,7 +309,7 @@ def missing_features(models: DataFrame, feature_columns: list[str]) -> DataFrame
 
 def check_model_features(spark: SparkSession, folder: str, as_of: str = RUN_DAY) -> DataFrame:
     """Before scoring: per trail, model features missing from the scoring table."""
-    models = stored_models(training_table(spark, folder))
+    models = models_in_use(spark, folder)
     feats = scoring_features(read_table(spark, folder, "day_summaries"),
                              read_table(spark, folder, "forecast_payloads"), as_of)
     return missing_features(models, feats.columns)
@@ -432,7 +450,7 @@ def importance(models: DataFrame) -> DataFrame:
 
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """Each feature's share of its trail model's split gain."""
-    return importance(stored_models(training_table(spark, folder)))
+    return importance(models_in_use(spark, folder))
 
 
 def _shap_group(features: list[str]):
@@ -464,8 +482,7 @@ def shapley_by_key(rows: DataFrame, models: DataFrame, features: list[str] = FEA
 
 def shap_values(spark: SparkSession, folder: str) -> DataFrame:
     """Shapley contributions of each feature on each trail's training rows."""
-    train = training_table(spark, folder)
-    return shapley_by_key(train, stored_models(train))
+    return shapley_by_key(training_table(spark, folder), models_in_use(spark, folder))
 
 
 def rank_by_contribution(contribs: DataFrame) -> DataFrame:
@@ -505,22 +522,22 @@ def retrain(train: DataFrame, n_candidates: int = N_CANDIDATES) -> dict[str, Dat
             "shap_summary": rank_by_contribution(shapley_by_key(fit_rows, models))}
 
 
-def retrain_and_publish(train: DataFrame, n_candidates: int = N_CANDIDATES) -> DataFrame:
-    """Retrain, store settings, scorecard and explanations in a new run folder, and make the new
-    models the ones that jobs over these training rows use; returns the per-trail summary."""
+def retrain_and_publish(train: DataFrame, registry: ModelRegistry, n_candidates: int = N_CANDIDATES) -> DataFrame:
+    """Retrain, store settings, scorecard and explanations in a new run folder, and publish the new
+    models in ``registry``; returns the per-trail summary."""
     spark = train.sparkSession
     out = retrain(train, n_candidates)
     run = run_dir(spark, "retrain")
     for name in ["best", "importance", "shap_summary", "scorecard"]:
         write_table(out[name], f"{run}/{name}")
-    publish_models(out["models"], train)
+    registry.publish(out["models"], "retrained")
     best = out["best"].select("trail", "candidate_id", "cv_log_loss", *SETTING_COLUMNS)
     return spark.read.parquet(f"{run}/scorecard").join(best, "trail", "left")
 
 
 def train_site_models(spark: SparkSession, folder: str) -> DataFrame:
     """Retrain end to end on the training table and publish the models."""
-    return retrain_and_publish(training_table(spark, folder))
+    return retrain_and_publish(training_table(spark, folder), model_registry(spark, folder))
 
 
 def model_scorecard(spark: SparkSession, folder: str) -> DataFrame:

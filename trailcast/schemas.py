@@ -35,6 +35,12 @@ STATION_DAILY = T.StructType([
     T.StructField("tmin", T.DoubleType()),
 ])
 
+STATION_SITES = T.StructType([
+    T.StructField("station", T.StringType()),
+    T.StructField("latitude", T.DoubleType()),
+    T.StructField("longitude", T.DoubleType()),
+])
+
 FORECAST_PAYLOADS = T.StructType([
     T.StructField("fetch_id", T.LongType()),
     T.StructField("trail", T.StringType()),
@@ -86,6 +92,7 @@ RAW_TABLES = {
     "trail_sites": TRAIL_SITES,
     "trail_posts": TRAIL_POSTS,
     "station_daily": STATION_DAILY,
+    "station_sites": STATION_SITES,
     "forecast_payloads": FORECAST_PAYLOADS,
     "day_summaries": DAY_SUMMARIES,
     "prediction_history": PREDICTION_HISTORY,

@@ -17,12 +17,12 @@ from trailcast.schemas import DAY_SUMMARY_JSON, FORECAST_JSON
 FORECAST_TZ = "America/New_York"
 
 
-def parse_forecasts(raw: DataFrame, tz: str = FORECAST_TZ) -> tuple[DataFrame, DataFrame]:
+def parse_forecasts(raw: DataFrame, tz: str = FORECAST_TZ, power: float = 1.0) -> tuple[DataFrame, DataFrame]:
     """One row per ``daily[]`` entry of each response that has any.
 
     ``day`` is the local date of ``dt`` in ``tz``; ``rain_in`` is rain in
     inches with absent rain as 0; ``expected_rain_in`` weights it by the chance
-    of rain (capped at 1), with results below 0.01 set to 0.  Responses that
+    of rain (capped at 1, to the ``power``), with results below 0.01 set to 0.  Responses that
     are NULL, not JSON or without daily entries are rejected with their
     ``message`` (NULL if absent).
     """
@@ -34,7 +34,7 @@ def parse_forecasts(raw: DataFrame, tz: str = FORECAST_TZ) -> tuple[DataFrame, D
     rows = rows.select(
         "fetch_id", "trail", "fetched_at", epoch_to_day("dt", tz).alias("day"),
         F.col("temp.max").alias("tmax"), "wind_speed", "pop", rain_in.alias("rain_in"))
-    rows = rows.withColumn("expected_rain_in", expected_precip("rain_in", "pop"))
+    rows = rows.withColumn("expected_rain_in", expected_precip("rain_in", "pop", power=power))
     rejects = parsed.where(~has_daily).select(
         "fetch_id", "trail", F.get_json_object("payload", "$.message").alias("message"))
     return rows, rejects
