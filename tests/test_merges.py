@@ -5,10 +5,11 @@ import datetime as dt
 import pytest
 
 from tests.compare import rows_of
-from trailcast.operators.panel import daily_status_panel
+from trailcast.operators.panel import daily_status_panel, last_status_per_day
 from trailcast.plans import incremental as I
 from trailcast.plans.training import TRAINING_STATION, training_set
 from trailcast.schemas import RAW_TABLES
+from trailcast.sources.keyed import KeyedTable
 from trailcast.sources.tables import read_table
 from trailcast.streaming import jobs as streams
 
@@ -72,3 +73,20 @@ def test_feed_without_valid_posts_gives_empty_tables(spark, feed, tmp_path):
 def test_stream_reads_a_folder_named_by_uri(spark, feed):
     folder = feed(FIRST)
     assert streams.daily_status_stream(spark, f"file://{folder}").count() == 3
+
+
+def test_streams_forget_days_that_nothing_can_change(spark, tmp_path):
+    """A post every day for 300 days in six files, one of them dated centuries ahead by mistake."""
+    start, table = dt.date(2022, 1, 1), KeyedTable(spark, f"{tmp_path}/table", ["trail", "day"])
+    for part in range(6):
+        days = [start + dt.timedelta(days=i) for i in range(50 * part, 50 * part + 50)]
+        rows = [(d.toordinal(), "A", f"{d} 08:00:00", "open", None, "web", dt.datetime(d.year, d.month, d.day, 9)) for d in days]
+        if part == 1:
+            rows.append((1, "A", "2922-01-01 08:00:00", "open", None, "web", dt.datetime(2022, 3, 1)))
+        spark.createDataFrame(rows, RAW_TABLES["trail_posts"]).coalesce(1).write.mode("append").parquet(
+            f"{tmp_path}/trail_posts.parquet")
+    feed = streams.read_stream(spark, str(tmp_path), "trail_posts", max_files=1)
+    query = streams.run_to_table(streams.last_status_updates(feed), table, f"{tmp_path}/checkpoint")
+    kept = [state["numRowsTotal"] for state in query.lastProgress["stateOperators"]]
+    assert kept and all(streams.LATE_DAYS <= n <= streams.LATE_DAYS + 52 for n in kept)
+    same(table.current(), last_status_per_day(read_table(spark, str(tmp_path), "trail_posts")))

@@ -1,4 +1,9 @@
-"""The three streams: newest prediction, daily last status, newest forecast."""
+"""The three streams: newest prediction, daily last status, newest forecast.
+
+Each keeps state only for days that rows may still change.  A day is forgotten once the
+newest day seen lies ``late_days`` after it; its result stays in the stored table, and rows
+that come later still are left out.  None keeps every day.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from trailcast.functions.labels import status_label
 from trailcast.operators.panel import latest_non_null, valid_posts
@@ -16,6 +22,11 @@ from trailcast.sources.keyed import KeyedTable
 from trailcast.sources.tables import table_path
 
 
+# Posts come up to 41 days after their day, and runs predict a day from 7 days before it;
+# the rest allows for files that arrive out of order.
+LATE_DAYS = 60
+
+
 def read_stream(spark: SparkSession, folder: str, name: str,
                 max_files: int | None = None) -> DataFrame:
     """Read table ``name`` of ``folder`` as a stream with its declared schema.
@@ -36,9 +47,9 @@ def read_stream(spark: SparkSession, folder: str, name: str,
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
 
 
-def run_to_table(updates: DataFrame, table: KeyedTable, checkpoint: str) -> None:
+def run_to_table(updates: DataFrame, table: KeyedTable, checkpoint: str) -> StreamingQuery:
     """Run the aggregation ``updates`` (update mode) until the input is drained,
-    merging each micro-batch's changed keys into ``table``.
+    merging each micro-batch's changed keys into ``table``; return the finished query.
 
     The batch id tags the merged rows, so a batch replayed after a restart
     rewrites the same versions.
@@ -49,6 +60,7 @@ def run_to_table(updates: DataFrame, table: KeyedTable, checkpoint: str) -> None
     query = (updates.writeStream.outputMode("update").foreachBatch(merge)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
+    return query
 
 
 def _with_watermark(df: DataFrame, day_col: str, late_days: int | None) -> DataFrame:
@@ -60,7 +72,7 @@ def _with_watermark(df: DataFrame, day_col: str, late_days: int | None) -> DataF
 
 # ---------------------------------------------------------------- predictions
 
-def newest_prediction_updates(history: DataFrame, late_days: int | None = None) -> DataFrame:
+def newest_prediction_updates(history: DataFrame, late_days: int | None = LATE_DAYS) -> DataFrame:
     """Streaming aggregate: newest prediction per trail and forecast day (NaN kept;
     a number beats NaN within one run)."""
     rows = _with_watermark(history, "forecast_day", late_days)
@@ -71,7 +83,7 @@ def newest_prediction_updates(history: DataFrame, late_days: int | None = None)
     return agg.select("trail", "forecast_day", "_r.chance_open", "_r.run_ts", "_r.run_date")
 
 
-def current_predictions_stream(spark: SparkSession, folder: str, late_days: int | None = None,
+def current_predictions_stream(spark: SparkSession, folder: str, late_days: int | None = LATE_DAYS,
                                out: str | None = None, max_files: int | None = None) -> DataFrame:
     """Keep the newest prediction per trail and day from the history read as a stream;
     return the stored table once the stream has caught up.
@@ -91,12 +103,15 @@ def current_predictions_stream(spark: SparkSession, folder: str, late_days: int
 
 # ---------------------------------------------------------------- posts
 
-def last_status_updates(posts: DataFrame, late_days: int | None = None) -> DataFrame:
+def last_status_updates(posts: DataFrame, late_days: int | None = LATE_DAYS) -> DataFrame:
     """Streaming aggregate: per trail and post day, the last non-null status and
     the distinct post count.  Re-delivered posts are dropped by id first (state
     keeps seen ids), so each post counts once across repeats and restarts."""
     valid = valid_posts(posts)
-    valid = _with_watermark(valid, "day", late_days)
+    if late_days is not None:
+        # a post dated far ahead by mistake must not end the time of the others
+        in_time = F.col("day") <= F.date_add(F.to_date("received_at"), late_days)
+        valid = _with_watermark(valid.withColumn("_dated", F.when(in_time, F.col("day"))), "_dated", late_days)
     dedupe = ["post_id", "day"] + (["_event"] if late_days is not None else [])
     once = valid.dropDuplicates(dedupe)
     keys = ["trail", "day"] + (["_event"] if late_days is not None else [])
@@ -106,7 +121,7 @@ def last_status_updates(posts: DataFrame, late_days: int | None = None) -> DataF
                       "posts")
 
 
-def daily_status_stream(spark: SparkSession, folder: str, late_days: int | None = None,
+def daily_status_stream(spark: SparkSession, folder: str, late_days: int | None = LATE_DAYS,
                         out: str | None = None, max_files: int | None = None) -> DataFrame:
     """Keep each trail's last status per day from the post feed read as a stream."""
     out = out or run_dir(spark, "daily_status_stream")
@@ -118,7 +133,7 @@ def daily_status_stream(spark: SparkSession, folder: str, late_days: int | None
 
 # ---------------------------------------------------------------- forecasts
 
-def newest_forecast_updates(raw: DataFrame, late_days: int | None = None) -> DataFrame:
+def newest_forecast_updates(raw: DataFrame, late_days: int | None = LATE_DAYS) -> DataFrame:
     """Streaming aggregate: per trail and forecast day, the entry of the newest
     fetch (ties: larger fetch id).  Error and null responses add nothing."""
     rows, _ = payloads.parse_forecasts(raw)
@@ -130,7 +145,7 @@ def newest_forecast_updates(raw: DataFrame, late_days: int | None = None) -> Dat
     return agg.select("trail", "day", *[F.col(f"_r.{c}").alias(c) for c in fields])
 
 
-def forecast_payload_stream(spark: SparkSession, folder: str, late_days: int | None = None,
+def forecast_payload_stream(spark: SparkSession, folder: str, late_days: int | None = LATE_DAYS,
                             out: str | None = None, max_files: int | None = None) -> DataFrame:
     """Keep the newest forecast per trail and day from the responses read as a stream."""
     out = out or run_dir(spark, "forecast_stream")
