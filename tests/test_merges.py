@@ -49,6 +49,26 @@ def test_later_call_merges_late_posts(spark, feed, tmp_path):
         same(train, training_set(stored, read_table(spark, folder, "station_daily")))
 
 
+def test_a_late_post_opens_only_the_months_it_can_change(spark, feed, tmp_path, monkeypatch):
+    folder = feed([(100 + m, "A", f"2022-{m:02}-15 08:00:00", "open", 1) for m in range(1, 13)])
+    out = f"{tmp_path}/panel"
+    I.upsert_daily_status(spark, folder, n_batches=1, out=out)
+    feed([(200, "A", "2022-11-20 08:00:00", "closed", 2)])
+    log = KeyedTable.log
+
+    def watched(table, *args, **kwargs):
+        rows = log(table, *args, **kwargs)
+        if rows is not None and table.day:
+            plan = rows._jdf.queryExecution().executedPlan().toString()
+            assert "PartitionFilters: [" in plan and "month" in plan.partition("PartitionFilters: [")[2].partition("]")[0]
+        return rows
+
+    monkeypatch.setattr(KeyedTable, "log", watched)
+    state = I.StatusState(spark, out)
+    changed = I.merge_posts(state, state.new_posts(read_table(spark, folder, "trail_posts")).where("post_id = 200"))
+    assert changed.agg({"day": "min"}).first()[0] == dt.date(2022, 11, 20)
+
+
 def test_merge_that_stopped_half_way_is_done_again(spark, feed, tmp_path):
     folder, out = feed(FIRST), f"{tmp_path}/panel"
     I.upsert_daily_status(spark, folder, n_batches=1, out=out)

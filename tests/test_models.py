@@ -12,6 +12,7 @@ from trailcast.operators import boosting
 from trailcast.plans import models as M
 from trailcast.plans import upkeep as U
 from trailcast.sources.registry import ModelRegistry
+from trailcast.sources.tables import read_table
 
 
 @pytest.fixture(scope="module")
@@ -129,13 +130,32 @@ def test_merged_rows_give_the_same_model():
 
 def test_stored_models_answer_only_for_their_own_rows(spark, planted):
     small = planted.where(F.col("day") < dt.date(2020, 7, 1))
-    M.stored_models(small)
-    marked = M.publish_models(M.stored_models(small).withColumn("value", F.lit(9.0)), small)
-    assert M.stored_models(small.repartition(3)).count() == marked.count()
-    assert M.stored_models(small).where("value = 9.0").count() == marked.count()
+    files = M.stored_models(small).inputFiles()
+    assert M.stored_models(small.repartition(3)).inputFiles() == files
     changed = small.withColumn("target", F.when(F.col("day") == dt.date(2020, 3, 1), 1 - F.col("target"))
                                .otherwise(F.col("target")))
-    assert M.stored_models(changed).where("value = 9.0").count() == 0
+    assert not set(M.stored_models(changed).inputFiles()) & set(files)
+
+
+def test_new_posts_leave_the_models_in_use(spark, data_root, tmp_path):
+    """Only fitting, retraining and promoting change the models that score."""
+    for name in ["trail_posts", "station_daily", "day_summaries", "forecast_payloads"]:
+        read_table(spark, f"{data_root}/sf0.001", name).write.parquet(f"{tmp_path}/{name}.parquet")
+    score = lambda: {tuple(r) for r in M.score_forecast_features(spark, str(tmp_path)).collect()}
+    before = score()
+    # made up: the trails were closed all summer
+    late = read_table(spark, str(tmp_path), "trail_posts").where("posted_at LIKE '2023-07-%'")
+    late = late.withColumns({"post_id": F.col("post_id") + 10**9, "status": F.lit("closed")}).checkpoint()
+    late.write.mode("append").parquet(f"{tmp_path}/trail_posts.parquet")
+    assert score() == before
+    M.fit_site_models(spark, str(tmp_path))
+    assert score() != before
+    U.promote_retrained_models(spark, str(tmp_path))
+    registry = M.model_registry(spark, str(tmp_path))
+    used = registry.record().orderBy("since").collect()
+    assert [r.reason for r in used] == ["first models", "fitted", "promoted"]
+    registry.use(used[0].path, "back to the first")
+    assert score() == before
 
 
 def test_missing_feature_is_named_for_each_trail(spark, planted):

@@ -14,10 +14,15 @@ day and the carried-forward days after it); for every other trail, only
 the days added when the latest post day moves.  Training rows follow the
 changed panel rows, with the rolling frames warmed up by each trail's four
 stored rows before the change.
+
+The tables are stored by month, and a merge opens only the months from the earliest
+day on that its batch can change.  How long the history before it is makes no difference.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +34,7 @@ from trailcast.session import run_dir
 from trailcast.sources.keyed import KeyedTable
 from trailcast.sources.tables import read_table
 
+OVERLAP = dt.timedelta(days=1)  # posts of one day may reach the feed in any order
 POST_COLS = ["trail", "day", "tod", "status"]
 PANEL_SCHEMA = "trail string, day date, status string, label int, posts bigint"
 TRAINING_SCHEMA = ("day date, trail string, target int, prcp double, prcp_3d double, prcp_5d double, "
@@ -40,9 +46,9 @@ class StatusState:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.posts = KeyedTable(spark, folder + "/posts", ["post_id"])
-        self.panel = KeyedTable(spark, folder + "/panel", ["trail", "day"])
-        self.training = KeyedTable(spark, folder + "/training", ["trail", "day"])
+        self.posts = KeyedTable(spark, folder + "/posts", ["post_id"], day="day")
+        self.panel = KeyedTable(spark, folder + "/panel", ["trail", "day"], day="day")
+        self.training = KeyedTable(spark, folder + "/training", ["trail", "day"], day="day")
         self.merges = KeyedTable(spark, folder + "/merges", ["merged"])
         tables = [self.posts, self.panel, self.training]
         written = set().union(*(t.batches() for t in tables))
@@ -51,49 +57,61 @@ class StatusState:
             t.skipped = sorted(written - finished)
         self.batch = max(written | finished, default=-1) + 1
 
+        recorded = self.merges.log()
+        # latest post day and latest arrival among the merged posts
+        self.end, self.arrived = (None, None) if recorded is None else recorded.agg(F.max("end"), F.max("arrived")).first()
+
     def finish(self) -> None:
         """Record that the current batch is in every table, and go on to the next."""
-        self.merges.merge(self.spark.range(self.batch, self.batch + 1).toDF("merged"), self.batch)
+        done = self.spark.createDataFrame([(self.batch, self.end, self.arrived)],
+                                          "merged long, end date, arrived timestamp")
+        self.merges.merge(done, self.batch)
         self.batch += 1
 
     def new_posts(self, posts: DataFrame) -> DataFrame:
-        """The posts that are not stored yet."""
-        seen = self.posts.log()
-        return posts if seen is None else posts.join(seen.select("post_id"), "post_id", "left_anti").checkpoint()
+        """The posts that may not be stored yet: those that arrived since shortly before the last merged one."""
+        if self.arrived is None:
+            return posts
+        return posts.where(F.col("received_at").isNull() | (F.col("received_at") >= F.lit(self.arrived - OVERLAP)))
 
 
 def merge_posts(state: StatusState, new_posts: DataFrame) -> DataFrame | None:
     """Merge one batch of raw posts; returns the panel rows this batch rewrote, None if it
     holds no new valid post."""
-    batch = state.batch
-    incoming = P.valid_posts(new_posts).select("post_id", *POST_COLS).dropDuplicates(["post_id"])
-    seen = state.posts.log(before=batch)
-    fresh = incoming if seen is None else incoming.join(seen.select("post_id"), "post_id", "left_anti")
-    fresh = fresh.checkpoint()
-    if fresh.isEmpty():
+    batch, old_end = state.batch, state.end
+    incoming = P.valid_posts(new_posts).select("post_id", *POST_COLS, "received_at").dropDuplicates(["post_id"]).checkpoint()
+    first, arrived = incoming.agg(F.min("day"), F.max("received_at")).first()
+    if first is None:
+        return None
+    state.arrived = max(filter(None, (state.arrived, arrived)), default=None)
+    incoming = incoming.drop("received_at")
+    # copies of a post have its day, so they are among the days from the first one on
+    seen = state.posts.log(before=batch, since=first)
+    fresh = incoming if seen is None else incoming.join(seen.select("post_id"), "post_id", "left_anti").checkpoint()
+    first, last = fresh.agg(F.min("day"), F.max("day")).first()
+    if first is None:
         return None
     state.posts.merge(fresh, batch)
-    posts_log = state.posts.log(before=batch + 1)
-
-    old_end = None if seen is None else seen.agg(F.max("day")).first()[0]
-    new_end = posts_log.agg(F.max("day")).first()[0]
+    new_end = state.end = last if old_end is None else max(old_end, last)
 
     # Trails with new posts: rebuild from their earliest new post day, or from
     # the first day past the old end if that is earlier.
     starts = fresh.groupBy("trail").agg(F.min("day").alias("_d0"))
     at_end = (None if old_end is None else
-              state.panel.current(before=batch, where=lambda log: log.where(F.col("day") == F.lit(old_end))))
+              state.panel.current(before=batch, since=old_end, where=lambda log: log.where(F.col("day") == F.lit(old_end))))
     if at_end is not None:
         known = at_end.select("trail", F.lit(True).alias("_known"))
         starts = starts.join(known, "trail", "left").select(
             "trail", F.when(F.col("_known"), F.least("_d0", F.date_add(F.lit(old_end), 1)))
             .otherwise(F.col("_d0")).alias("_d0"))
     starts = starts.checkpoint()
+    first = starts.agg(F.min("_d0")).first()[0]
+    posts_log = state.posts.log(before=batch + 1, since=first)
     touched = (posts_log.join(starts, "trail").where(F.col("day") >= F.col("_d0"))
                .drop("_d0", "batch", "_deleted").dropDuplicates(["post_id"]))
     daily = P.last_per_day(touched).select("trail", "day", "last_status", "posts")
     before_start = state.panel.current(
-        before=batch, where=lambda log: log.join(starts, "trail")
+        before=batch, since=first - dt.timedelta(days=1), where=lambda log: log.join(starts, "trail")
         .where(F.col("day") == F.date_sub(F.col("_d0"), 1)).drop("_d0"))
     if before_start is not None:
         carry = before_start.select("trail", "day", F.col("status").alias("last_status"),

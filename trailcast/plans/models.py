@@ -29,7 +29,7 @@ from trailcast.operators.metrics import log_loss_by, roc_auc_by
 from trailcast.operators.relational import union_all
 from trailcast.plans.forecasts import RUN_DAY, scoring_features
 from trailcast.plans.training import FEATURES, TRAINING_STATION, class_ratios, training_set
-from trailcast.session import new_run_name, run_dir, ship_package, tables_root
+from trailcast.session import run_dir, ship_package, tables_root
 from trailcast.sources.registry import ModelRegistry
 from trailcast.sources.sinks import fingerprint, stored_once, write_table
 from trailcast.sources.tables import read_table
@@ -151,7 +151,7 @@ def candidate_settings(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- fitting
 
-def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Rows grouped by ``keys`` over enough tasks for all cores.  The rows are few for the work they
     make, so their size, by which Spark would merge tasks, says nothing about it."""
     spark = rows.sparkSession
@@ -198,17 +198,7 @@ def fit_by_key(train: DataFrame, settings: DataFrame | dict | None = None,
         rows = rows.withColumns({c: F.lit(v) for c, v in settings.items()})
     else:
         rows = rows.join(settings.select("trail", *SETTING_COLUMNS), "trail", "inner")
-    return _spread(rows, "trail").groupBy("trail").applyInPandas(_fit_group(features, pos_weight), MODEL_SCHEMA)
-
-
-def save_models(models: DataFrame, path: str) -> str:
-    """Store a node table at a new ``path`` (one row per trail, tree and node)."""
-    return write_table(models, path)
-
-
-def load_models(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stored node table."""
-    return spark.read.parquet(path)
+    return spread(rows, "trail").groupBy("trail").applyInPandas(_fit_group(features, pos_weight), MODEL_SCHEMA)
 
 
 def global_pos_weight(train: DataFrame) -> float:
@@ -221,11 +211,6 @@ def _models_root(train: DataFrame) -> str:
     return f"{tables_root(train.sparkSession)}/models/{fingerprint(train.select('day', 'trail', 'target', *FEATURES))}"
 
 
-def publish_models(models: DataFrame, train: DataFrame) -> DataFrame:
-    """Store ``models`` as the ones to use for the rows of ``train`` from now on; return them read back."""
-    return load_models(train.sparkSession, save_models(models, f"{_models_root(train)}/{new_run_name()}"))
-
-
 def stored_models(train: DataFrame, weighted: bool = True) -> DataFrame:
     """The newest models stored for exactly these training rows; fitted and stored if there are none.
 
@@ -387,7 +372,7 @@ def fold_losses(train_folds: DataFrame, settings: pd.DataFrame, pos_weight: floa
                        "array<struct<_heldout:int, _batch:int>>")
     rows = train_folds.select("trail", "day", "target", "fold", *features, F.inline(plan))
     schema = "trail string, heldout int, candidate_id int, log_loss double, n_val bigint"
-    return _spread(rows, "trail", "_heldout", "_batch").groupBy("trail", "_heldout", "_batch").applyInPandas(
+    return spread(rows, "trail", "_heldout", "_batch").groupBy("trail", "_heldout", "_batch").applyInPandas(
         _search_group(features, settings, pos_weight, batch), schema)
 
 
@@ -476,7 +461,7 @@ def shapley_by_key(rows: DataFrame, models: DataFrame, features: list[str] = FEA
     left = rows.select("trail", "day", *features)
     right = models.select(*NODE_COLUMNS)
     schema = "trail string, day date, feature string, shap double, expected double"
-    return (_spread(left, "trail").groupBy("trail").cogroup(_spread(right, "trail").groupBy("trail"))
+    return (spread(left, "trail").groupBy("trail").cogroup(spread(right, "trail").groupBy("trail"))
             .applyInPandas(_shap_group(features), schema))
 
 

@@ -116,17 +116,19 @@ FROM f
 """
 
 
-def pivot_outlook(cells: DataFrame, value: str = "pct") -> DataFrame:
-    """One row per forecast day and one column per trail, trails in ascending
-    order (Spark's pivot sorts the distinct values it finds)."""
-    return (cells.groupBy("forecast_day").pivot("trail").agg(F.max(value))
+def pivot_outlook(cells: DataFrame, value: str = "pct", trails: list[str] | None = None) -> DataFrame:
+    """One row per forecast day and one column for each of ``trails``, in ascending order.
+
+    Without a list, a first job finds all trails of the outlook; for many trails, name those to publish.
+    """
+    return (cells.groupBy("forecast_day").pivot("trail", trails and sorted(trails)).agg(F.max(value))
             .withColumnRenamed("forecast_day", "day"))
 
 
 def outlook_matrix(spark: SparkSession, folder: str, as_of: str = "2023-09-20",
-                   excluded=None) -> DataFrame:
-    """The published outlook matrix: day rows, one percentage column per trail."""
-    return pivot_outlook(current_outlook(spark, folder, as_of, excluded))
+                   excluded=None, trails: list[str] | None = None) -> DataFrame:
+    """The published outlook matrix: day rows, one percentage column per trail (of ``trails``, if given)."""
+    return pivot_outlook(current_outlook(spark, folder, as_of, excluded), trails=trails)
 
 
 OUTLOOK_MATRIX_SQL = f"""

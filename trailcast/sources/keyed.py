@@ -7,10 +7,15 @@ the row of the highest batch and drops tombstones.  Appends never delete
 files, and replaying a batch after a failure re-appends identical rows,
 which the read collapses, so merges are safe to retry.  ``compact`` writes
 the current rows to a new folder when the log grows long.
+
+A table with a day among its keys may also be stored by month, in order of days.  Then a reader that names
+the first day it needs opens only the months from there on, and in them only the blocks of its days.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,15 +23,17 @@ from trailcast.sources.sinks import children, read_if_stored
 
 BATCH = "batch"
 DELETED = "_deleted"
+MONTH = "month"
 
 
 class KeyedTable:
     """Keyed table stored as a log of row versions at ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: list[str]):
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], day: str | None = None):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
+        self.day = day  # the date column by whose month rows are stored, if any
         self.skipped: list[int] = []  # batches to leave out when reading
 
     def _log(self) -> DataFrame | None:
@@ -42,25 +49,33 @@ class KeyedTable:
         if deletes is not None:
             gone = deletes.select(*self.keys).withColumn(DELETED, F.lit(True))
             out = out.unionByName(gone, allowMissingColumns=True)
-        out.withColumn(BATCH, F.lit(int(batch)).cast("long")).write.mode("append") \
-            .partitionBy(BATCH).parquet(self.path)
-
-    def log(self, before: int | None = None) -> DataFrame | None:
-        """All stored row versions (of batches before ``before``), None if empty."""
+        out = out.withColumn(BATCH, F.lit(int(batch)).cast("long"))
+        if self.day:
+            out = out.withColumn(MONTH, F.trunc(self.day, "month"))
+            # few files for each month, none too large, each in order of days
+            out = out.hint("rebalance", MONTH).sortWithinPartitions(MONTH, self.day)
+        out.write.mode("append").partitionBy(BATCH, *([MONTH] if self.day else [])).parquet(self.path)
+
+    def log(self, before: int | None = None, since: dt.date | None = None) -> DataFrame | None:
+        """All stored row versions (of batches before ``before``, of days from ``since`` on), None if empty."""
         log = self._log()
         if log is not None and before is not None:
             log = log.where(F.col(BATCH) < before)
+        if log is not None and self.day:
+            if since is not None:
+                log = log.where((F.col(MONTH) >= F.lit(since.replace(day=1))) & (F.col(self.day) >= F.lit(since)))
+            log = log.drop(MONTH)
         return log
 
-    def current(self, before: int | None = None, where=None) -> DataFrame | None:
+    def current(self, before: int | None = None, where=None, since: dt.date | None = None) -> DataFrame | None:
         """The current rows: per key the highest batch's version, tombstones dropped.
 
         With ``before``, the table as it stood before that batch (None if
-        empty).  ``where`` (a function of the log) may narrow the log by key
+        empty).  ``since`` leaves out earlier days.  ``where`` (a function of the log) may narrow the log by key
         columns before versions are compared, so only the keys of interest
         are aggregated.
         """
-        log = self.log(before)
+        log = self.log(before, since)
         if log is None:
             return None
         if where is not None:
@@ -83,6 +98,6 @@ class KeyedTable:
 
     def compact(self, new_path: str) -> "KeyedTable":
         """Write the current rows as batch 0 of a new table at ``new_path``."""
-        table = KeyedTable(self.spark, new_path, self.keys)
+        table = KeyedTable(self.spark, new_path, self.keys, self.day)
         table.merge(self.current(), 0)
         return table

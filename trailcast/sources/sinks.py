@@ -22,7 +22,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet",
     """Write ``df`` to a new ``path`` (fails if it exists) and return the path."""
     writer = df.write.mode("errorifexists").format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", True)
+        writer = writer.option("header", True).option("escape", '"')
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
@@ -39,6 +39,12 @@ def write_run_table(spark: SparkSession, df: DataFrame, name: str,
     return path, spark.read.parquet(path)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
 def children(spark: SparkSession, path: str, having: str | None = None) -> list[str]:
     """Visible files and folders below ``path`` in name order, none if there is no ``path``;
     with ``having``, only the folders that hold a file of that name."""

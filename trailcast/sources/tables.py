@@ -1,7 +1,7 @@
 """Declared-schema readers for the raw tables.
 
-Each table lives at ``<folder>/<name>.parquet`` (a file or a folder of
-files).  Doubles are read with NaN turned into SQL NULL where a job asks for
+Each table lives at ``<folder>/<name>.parquet`` or else ``<folder>/<name>.csv`` (a file or a
+folder of files).  Doubles are read with NaN turned into SQL NULL where a job asks for
 it, so "missing" has one meaning downstream.
 """
 
@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from trailcast.schemas import RAW_TABLES
 from trailcast.session import prepare
+from trailcast.sources.sinks import exists
 
 BOM = "\ufeff"  # UTF-8 byte-order mark as decoded text
 
@@ -31,7 +32,11 @@ def read_table(spark: SparkSession, folder: str, name: str,
     """
     prepare(spark)
     schema = schema or RAW_TABLES[name]
-    df = spark.read.schema(schema).parquet(table_path(folder, name))
+    path = table_path(folder, name)
+    as_csv = path.removesuffix("parquet") + "csv"
+    if not exists(spark, path) and exists(spark, as_csv):
+        return read_csv(spark, as_csv, schema)
+    df = spark.read.schema(schema).parquet(path)
     return df.select(*[F.col(f.name) for f in schema.fields])
 
 
@@ -54,7 +59,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     A leading unnamed index column (pandas' ``_c0``) is dropped and a UTF-8
     byte-order mark on the first header is removed before binding.
     """
-    raw = spark.read.option("header", True).csv(path)
+    raw = spark.read.option("header", True).option("escape", '"').csv(path)
     renamed = {c: c.lstrip(BOM) for c in raw.columns if c.startswith(BOM)}
     if renamed:
         raw = raw.withColumnsRenamed(renamed)
