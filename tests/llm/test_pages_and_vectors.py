@@ -124,3 +124,26 @@ def test_wrappers_do_not_grow_with_ids_of_pages(spark, monkeypatch):
                                "host string, html string")
     row = wrappers.infer_wrappers(df).first()
     assert row.wrapper == ["div/p", f"div#{wrappers.digest('div', 'Hello')}:30"] and len(row.template) == 1
+
+
+def test_articles_keep_all_their_text(spark):
+    # invented pages: telling words on whole pages and articles, stray quotes, code, adverts within a text
+    pages = {
+        "<body class='has-sidebar'><article class=share-enabled><p>One": "One",
+        "<div class='content has-sidebar'><p>Two</div><div class=sidebar>Menu</div>": "Two",
+        "<article><p title=don't>Three</p><p>isn't lost</article>": "Three\n\nisn't lost",
+        "<article><p class=x'>Four</p><?php echo '>'; ?><? old ><p>Five</article>": "Four\n\nFive",
+        "<article><p>Six <span class='ad'>Buy <b>now</b></span>and <span class=comment>seven</span></article>": "Six and seven",
+    }
+    df = spark.createDataFrame([(p, f"http://{i}.example/") for i, p in enumerate(pages)], "html string, url string")
+    assert {r.html: r.text for r in wrappers.extract(df).collect()} == pages
+
+
+def test_headings_that_articles_share_stay(spark):
+    # an invented site whose articles all have the same heading, within an article element or found by the wrapper
+    for tag in ("article", "div"):
+        page = "<div><p>We moved.</div><{0}><h1>Title {1}</h1><h2>Background</h2><p>Text {1}</{0}><div><p>Call us</div>"
+        df = spark.createDataFrame([(f"http://e.example/{i}", i, page.format(tag, i)) for i in range(8)],
+                                   "url string, id int, html string")
+        assert {r.id: r.text for r in wrappers.extract(df).collect()} == {
+            i: f"Title {i}\n\nBackground\n\nText {i}" for i in range(8)}

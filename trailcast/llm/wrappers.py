@@ -4,7 +4,8 @@ A page is read as a stream of text blocks with their paths of open tags; known s
 such as menus and footers are left out.  The streams of a host are aligned one after
 another into a wrapper: texts that its pages share, in the same order, are the template,
 and between them texts that differ become slots, repeated or optional where pages differ in
-number.  A page's main text is what it has in the slots.
+number.  A page's main text is what its article or main element holds.  Without one, it is all
+text of the elements that have some in the slots, so words that pages share stay in their article.
 """
 
 from __future__ import annotations
@@ -36,11 +37,15 @@ INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins k
 # Tags and words in class or id that mark surroundings.
 AROUND_TAGS = set("head title nav header footer aside form button select menu dialog noscript iframe template svg "
                   "object".split())
-AROUND_WORDS = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo|nav\w*|menu|breadcrumbs?|header|footer|sidebar|"
+# This is not asked of tags that hold a whole page or article, nor of words that say what an element has.
+WHOLE_TAGS = set("html body main article".split())
+AROUND_WORDS = re.compile(r"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bwith[_-])(?<!\bno[_-])(?:ads?|advert\w*|banner|sponsor\w*|promo|nav\w*|menu|breadcrumbs?|header|footer|sidebar|"
                           r"comments?|respond|replies|cookies?|consent|notice|newsletter|subscribe|popup|modal|share|social|"
-                          r"related|widget)(?=$|[\s_-])", re.I)
-_SKIPPED = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)|<![^>]*>", re.S | re.I)
-_TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)")
+                          r"related|widget)(?=$|[\s_-])(?!-(?:enabled|on|off|open|active|visible)\b)", re.I)
+ADVERT_WORDS = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo)(?=$|[\s_-])", re.I)
+_SKIPPED = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)|<\?.*?\?>|<[!?][^>]*>", re.S | re.I)
+# Quotes hold a value only right after its equals sign.
+_TAG = re.compile(r"""<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:=\s*(?:"[^"]*"|'[^']*')|[^>])*)(?:>|\Z)""")
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _ARTICLE = re.compile(r"(?:^|/)(?:article|main)(?:[./]|$)")
 _VOID = set("area base col embed hr input link meta param source track".split())
@@ -48,38 +53,64 @@ _CLOSES = {"p": {"p"}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt",
            "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "option": {"option"}}
 
 
-def blocks(page: str | None) -> Iterator[tuple[str, str]]:
-    """Path of open block tags and text of each block, in page order."""
+def _marks(attributes: str) -> str:
+    """Class, id and role of a tag."""
+    return " ".join(v.strip("\"'") for v in _NAMED.findall(attributes))
+
+
+class Block(NamedTuple):
+    """A text, the path of its open block tags, and the number of the element around its own."""
+
+    path: str
+    words: str
+    parent: int
+
+
+def blocks(page: str | None) -> Iterator[Block]:
+    """The blocks of text in page order, without adverts inside of them."""
     page = _SKIPPED.sub(" ", page or "")
     path: list[str] = []
+    opened: list[int] = []  # where each open element starts
     text: list[str] = []
+    advert: list[str] = []  # open inline tags from an advert's on
     at = 0
 
-    def block() -> Iterator[tuple[str, str]]:
+    def block() -> Iterator[Block]:
         words = " ".join(html.unescape("".join(text)).split())
         text.clear()
+        advert.clear()
         if words:
-            yield "/".join(path), words
+            yield Block("/".join(path), words, opened[-2] if len(opened) > 1 else -1)
 
     for m in _TAG.finditer(page):
-        text.append(page[at:m.start()])
+        if not advert:
+            text.append(page[at:m.start()])
         at = m.end()
         closing, name, rest = m[1], m[2].lower(), m[3]
         if name in INLINE:
+            if closing:
+                if name in advert:
+                    del advert[len(advert) - 1 - advert[::-1].index(name):]
+            elif name not in _VOID and (advert or ADVERT_WORDS.search(_marks(rest))):
+                advert.append(name)
             text.append(" " * (name == "br"))
             continue
         yield from block()
         names = [step.partition(".")[0] for step in path]
         if closing:
             if name in names:
-                del path[len(names) - 1 - names[::-1].index(name):]
+                keep = len(names) - 1 - names[::-1].index(name)
+                del path[keep:], opened[keep:]
         elif name not in _VOID:
             while names and names[-1] in _CLOSES.get(name, ()) or names[-1:] == ["p"]:
                 path.pop()
+                opened.pop()
                 names.pop()
-            marks = " ".join(v.strip("\"'") for v in _NAMED.findall(rest))
+            marks = _marks(rest)
+            opened.append(m.start())
             path.append(f"{name}.{re.sub('[/.]', '-', marks)}" if marks else name)
-    text.append(page[at:])
+    if not advert:
+        text.append(page[at:])
     yield from block()
 
 
@@ -87,14 +118,14 @@ def blocks(page: str | None) -> Iterator[tuple[str, str]]:
 def _is_around(path: str) -> bool:
     for step in path.split("/"):
         tag, _, marks = step.partition(".")
-        if tag in AROUND_TAGS or AROUND_WORDS.search(marks):
+        if tag in AROUND_TAGS or tag not in WHOLE_TAGS and AROUND_WORDS.search(marks):
             return True
     return False
 
 
-def main_blocks(page: str | None) -> Iterator[tuple[str, str]]:
+def main_blocks(page: str | None) -> Iterator[Block]:
     """The page's blocks outside of known surroundings."""
-    return ((path, words) for path, words in blocks(page) if not _is_around(path))
+    return (block for block in blocks(page) if not _is_around(block.path))
 
 
 def tags(path: str) -> str:
@@ -137,7 +168,7 @@ def fold(stream: list[str]) -> list[str]:
 
 def page_stream(page: str | None) -> list[str]:
     """The page as a wrapper that fits only itself."""
-    return fold([str(Part(tags(path), digest(path, words), 1)) for path, words in main_blocks(page)])
+    return fold([str(Part(tags(path), digest(path, words), 1)) for path, words, _ in main_blocks(page)])
 
 
 def _shared(left: list[Part], right: list[Part]) -> list[tuple[int, int]]:
@@ -210,10 +241,15 @@ def template(wrapper: list[str]) -> list[str]:
 
 
 def main_text(page: str | None, shared: set[str]) -> str:
-    """Text of the page outside the template; if it has some in an article or main element, only that."""
-    found = [(path, words) for path, words in main_blocks(page) if not shared or digest(path, words) not in shared]
-    article = [(path, words) for path, words in found if _ARTICLE.search(path)]
-    return "\n\n".join(words for _, words in article or found)
+    """All text in the page's article or main element.  Without one: the text in the slots, and what
+    of the template stands beside it in the same element."""
+    found = list(main_blocks(page))
+    article = [block for block in found if _ARTICLE.search(block.path)]
+    if not article and shared:
+        slots = {place for place, block in enumerate(found) if digest(block.path, block.words) not in shared}
+        around = {found[place].parent for place in slots} - {-1}
+        found = [block for place, block in enumerate(found) if place in slots or block.parent in around]
+    return "\n\n".join(block.words for block in article or found)
 
 
 def infer_wrappers(pages: DataFrame, host: str = "host", page: str = "html") -> DataFrame:
