@@ -142,3 +142,28 @@ def test_job_reads_tables_from_csv(spark, data_root, tmp_path):
     for job in [stations.most_complete_station, stations.rolling_station_features]:
         want = job(spark, f"{data_root}/odd")
         assert rows_of(job(spark, str(tmp_path)).toPandas(), want.columns) == rows_of(want.toPandas(), want.columns)
+
+
+def test_correction_is_the_best_rising_one(spark):
+    """Against pooling neighbours by hand, on made-up predictions and one post a day."""
+    rng, rows, posts = np.random.default_rng(9), [], []
+    for i in range(120):
+        day, chance = dt.date(2023, 1, 1) + dt.timedelta(days=i), round(float(rng.random()), 1 if i % 2 else 6)
+        rows.append(("A", day, chance if i != 110 else float("nan"), dt.datetime(2022, 12, 31), dt.date(2022, 12, 31)))
+        posts.append((i, "A", f"{day} 08:00:00", "open" if rng.random() < chance ** 2 else "closed"))
+    newest = spark.createDataFrame(rows, "trail string, forecast_day date, chance_open double, run_ts timestamp_ntz, run_date date")
+    posts = spark.createDataFrame(posts, "post_id long, trail string, posted_at string, status string")
+    found = J.recalibrated(newest, posts, "2023-04-01").toPandas()
+    known = pd.DataFrame({"x": [r[2] for r in rows[:90]], "y": [p.status == "open" for p in posts.orderBy("post_id").collect()[:90]]})
+    pools = []
+    for x, y in known.groupby("x").y:
+        pools.append([y.sum(), len(y), [x]])
+        while len(pools) > 1 and pools[-2][0] / pools[-2][1] >= pools[-1][0] / pools[-1][1]:
+            last = pools.pop()
+            pools[-1] = [a + b for a, b in zip(pools[-1], last)]
+    at = [x for pool in pools for x in pool[2]]
+    level = [pool[0] / pool[1] for pool in pools for _ in pool[2]]
+    number = found.chance_open.notna()
+    assert len(found) == 30 and number.sum() == 29 and found.calibrated_chance[~number].isna().all()
+    assert np.allclose(found.calibrated_chance[number].astype(float), np.interp(found.chance_open[number], at, level))
+    assert J.recalibrated(newest, posts, "2023-01-01").where("calibrated_chance IS NOT NULL").isEmpty()
