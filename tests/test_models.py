@@ -186,3 +186,17 @@ def test_drift_and_promotion_compare_models_on_later_days(spark, planted):
     south = choice["South Ridge"]
     assert south.chosen == ("retrained" if south.stored_log_loss > south.retrained_log_loss else "stored")
     assert current.where("tree = 0 AND node = 0").count() == 2
+
+
+def test_intervals_share_models_that_new_posts_leave_alone(spark, planted, tmp_path):
+    posts = planted.where(F.dayofmonth("day") <= 9).select("trail", F.col("day").cast("string").alias("posted_at"))
+    compare = lambda train: U.compare_intervals(train, posts, "2021-10-01", (1, 3), str(tmp_path)).toPandas()
+    found = compare(planted)
+    assert (found.n == 9).all() and set(found.every_months) == {1, 3}
+    assert (found.trained_before <= found.month).all() and (found[found.every_months == 1].trained_before == found.month[found.every_months == 1]).all()
+    assert found.groupby(["trail", "month", "trained_before"]).log_loss.nunique().max() == 1
+    assert found.log_loss.mean() < found.base_log_loss.mean()
+    # earlier labels change, but the models are already in use
+    changed = planted.withColumn("target", F.when(F.col("day") < dt.date(2021, 6, 1), 1 - F.col("target")).otherwise(F.col("target")))
+    keys = ["trail", "every_months", "month"]
+    assert np.allclose(compare(changed).sort_values(keys).log_loss, found.sort_values(keys).log_loss)
