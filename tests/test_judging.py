@@ -108,6 +108,19 @@ def test_blocks_keep_rows_that_share_weather_out_of_fitting():
     assert sum(r.n for r in seen) == 250
 
 
+def test_parts_validated_side_by_side_equal_each_alone():
+    rng = np.random.default_rng(8)
+    rows = pd.DataFrame({"trail": "A", "day": [dt.date(2021, 1, 1) + dt.timedelta(days=d) for d in range(500)]})
+    rows = rows.assign(window_start=rows.day.shift(4).fillna(rows.day.iloc[0]), fold=np.arange(500) % 5,
+                       month=[(12 * d.year + d.month) % 5 for d in rows.day], target=rng.integers(0, 2, 500),
+                       **{f: rng.random(500) for f in M.FEATURES})
+    together = J._validated_both_ways(M.FEATURES)(rows)
+    assert len(together) == 10
+    for scheme, part in (("random", "fold"), ("blocked", "month")):
+        alone = [J._validated(M.FEATURES)(rows.assign(scheme=scheme, held=k, part=rows[part])).iloc[0] for k in range(5)]
+        assert np.allclose([r.loss for r in alone], together[together.scheme == scheme].loss)
+
+
 def test_backfill_repeats_no_answered_request(spark, tmp_path):
     good = '{"temperature": {"max": 70.0}, "wind": {"max": {"speed": 5.0}}, "precipitation": {"total": 25.4}}'
     bad = '{"cod": "400", "message": "try later"}'
