@@ -60,3 +60,17 @@ def test_fetch_time_range_reaches_the_scans(spark, folder):
     pushed = [line for line in plan.split("\n") if "PushedFilters" in line]
     assert any("LessThan(fetched_at" in p and "GreaterThanOrEqual(fetched_at" in p for p in pushed)
     assert all("LessThan(fetched_at" in p for p in pushed)
+
+
+def test_outlook_matrix_has_a_column_for_each_of_many_trails(spark):
+    limit = "spark.sql.pivotMaxValues"
+    before = spark.conf.get(limit)
+    cells = spark.createDataFrame([("C", 1, 30.0), ("A", 1, 10.0), ("B", 2, 20.0)], "trail string, forecast_day int, pct double")
+    spark.conf.set(limit, "2")
+    try:
+        found = predictions.pivot_outlook(cells).orderBy("day")
+        assert found.columns == ["day", "A", "B", "C"]
+        assert [tuple(r) for r in found.collect()] == [(1, 10.0, None, 30.0), (2, None, 20.0, None)]
+        assert predictions.pivot_outlook(cells.limit(0)).columns == ["day"]
+    finally:
+        spark.conf.set(limit, before)
