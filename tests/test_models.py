@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -128,6 +129,47 @@ def test_merged_rows_give_the_same_model():
     assert np.allclose(once[0], twice[0, :200]) and np.allclose(once[0], twice[0, 200:])
 
 
+def test_models_on_parts_of_the_rows_grow_side_by_side():
+    """A line of weights per setting fits each model as if it had only the rows that carry weight."""
+    rng = np.random.default_rng(5)
+    X = rng.integers(0, 6, (400, 2)) / 2.0
+    y = (X[:, 0] + rng.random(400) > 1.5).astype(float)
+    cuts = [boosting.make_cuts(X[:, f]) for f in range(2)]
+    bins, parts = boosting.to_bins(X, cuts), np.arange(400) % 3 != np.arange(3)[:, None]
+    setting = pd.DataFrame([{**M.DEFAULT_SETTING, "min_child_weight": 2}])
+    together, _, _ = boosting.boost(bins, y, parts, pd.concat([setting] * 3))
+    for line, part in zip(together, parts):
+        alone, _, _ = boosting.boost(bins[part], y[part], np.ones(part.sum()), setting)
+        assert np.allclose(line[part], alone[0])
+
+
+def test_trails_fitted_together_get_their_own_models(planted):
+    rows = planted.toPandas().sort_values(["trail", "day"], ignore_index=True).assign(**M.DEFAULT_SETTING)
+    batches = lambda: (rows[i:i + 250] for i in range(0, len(rows), 250))
+    assert [len(t) for t in M.whole_trails(batches(), 1)] == [900, 900]
+    fit = M._fit_trails(M.FEATURES, 0.5)
+    together = pd.concat(fit(batches()), ignore_index=True)
+    alone = pd.concat([m for _, own in rows.groupby("trail") for m in fit(iter([own]))], ignore_index=True)
+    assert together.trail.nunique() == 2
+    pd.testing.assert_frame_equal(together, alone)
+
+
+def test_contributions_need_no_memory_for_rows_alike():
+    """Rows between the same thresholds are explained once, however many there are."""
+    rng = np.random.default_rng(9)
+    X = rng.integers(0, 4, (40_000, 2)) / 2.0
+    y = (X[:, 0] + rng.random(len(X)) > 1).astype(float)
+    cuts = [boosting.make_cuts(X[:, f]) for f in range(2)]
+    _, _, trees = boosting.boost(boosting.to_bins(X, cuts), y, np.ones(len(y)), pd.DataFrame([M.DEFAULT_SETTING]),
+                                 cuts=cuts, keep_trees=True)
+    tracemalloc.start()
+    phi, expected = boosting.shapley_values(trees[0], X)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20e6
+    assert np.allclose(phi[:500].sum(1) + expected, boosting.predict_margin(trees[0], X[:500]))
+
+
 def test_stored_models_answer_only_for_their_own_rows(spark, planted):
     small = planted.where(F.col("day") < dt.date(2020, 7, 1))
     files = M.stored_models(small).inputFiles()
