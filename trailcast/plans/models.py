@@ -466,16 +466,10 @@ def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
 def _shap_group(features: list[str]):
     def explain(rows: pd.DataFrame, nodes: pd.DataFrame) -> pd.DataFrame:
         if rows.empty or nodes.empty:
-            return rows.iloc[0:0][["trail", "day"]].assign(
-                feature=np.array([], dtype=object), shap=np.array([], dtype=float),
-                expected=np.array([], dtype=float))
+            return rows.iloc[0:0][["trail", "day"]].assign(shap=[], expected=np.array([], dtype=float))
         X = rows[features].to_numpy(dtype=float)
         phi, expected = boosting.shapley_values(nodes, X)
-        n, k = phi.shape
-        return pd.DataFrame({"trail": rows["trail"].iloc[0],
-                             "day": np.repeat(rows["day"].to_numpy(), k),
-                             "feature": np.tile(np.array(features, dtype=object), n),
-                             "shap": phi.ravel(), "expected": expected})
+        return rows[["trail", "day"]].assign(shap=list(phi), expected=expected)
     return explain
 
 
@@ -485,9 +479,11 @@ def shapley_by_key(rows: DataFrame, models: DataFrame, features: list[str] = FEA
     ship_package(rows.sparkSession)
     left = rows.select("trail", "day", *features)
     right = models.select(*NODE_COLUMNS)
-    schema = "trail string, day date, feature string, shap double, expected double"
-    return (spread(left, "trail").groupBy("trail").cogroup(spread(right, "trail").groupBy("trail"))
-            .applyInPandas(_shap_group(features), schema))
+    found = (spread(left, "trail").groupBy("trail").cogroup(spread(right, "trail").groupBy("trail"))
+             .applyInPandas(_shap_group(features), "trail string, day date, shap array<double>, expected double"))
+    each = F.inline(F.array(*[F.struct(F.lit(f).alias("feature"), F.col("shap")[i].alias("shap"))
+                              for i, f in enumerate(features)]))
+    return found.select("trail", "day", each, "expected")
 
 
 def shap_values(spark: SparkSession, folder: str) -> DataFrame:
