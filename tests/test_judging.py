@@ -64,6 +64,22 @@ def test_nearest_places_around_the_date_line_and_the_poles(spark):
         assert row.station == f"s{min(same):02}" and row.value == known[min(same)]
 
 
+def test_days_left_for_a_wider_search_are_not_sent_whole_to_every_task(spark):
+    """40 points whose near place reports once, so that 5,000 days of each go on to the far one."""
+    place = "string, latitude double, longitude double"
+    points = spark.createDataFrame([(f"p{i}", 40.0, -80.0 + i) for i in range(40)], f"trail {place}")
+    places = spark.createDataFrame([(f"s{i}", 40.0, -80.0 + i) for i in range(40)] + [("far", -40.0, 80.0)], f"station {place}")
+    once = places.where("station <> 'far'").select("station", F.lit(0).alias("at"))
+    reports = once.unionByName(spark.range(5001).select(F.lit("far").alias("station"), F.col("id").cast("int").alias("at")))
+    reports = reports.select("station", F.date_add(F.lit(dt.date(2015, 1, 1)), "at").alias("day"), "at")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "8m")
+    try:
+        found = nearest.nearest_reporting(points, places, reports, "trail", "station", "day").groupBy("station").count().collect()
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert {r["station"]: r["count"] for r in found} == {"far": 200_000} | {f"s{i}": 1 for i in range(40)}
+
+
 def test_intervals_agree_with_drawing_trails_one_by_one(spark):
     rng, rows = np.random.default_rng(1), []
     for trail in range(20):
