@@ -86,6 +86,19 @@ def test_date_split_beats_base_rate(spark, planted):
     assert auc >= 0.75 and loss < base_loss
 
 
+def test_rows_from_a_join_by_trail_are_spread_too(spark, planted):
+    """Spark merges the tasks of a join by the size of its rows, which says nothing about the fits."""
+    tasks_before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        models = M.fit_by_key(M.rows_before(planted, "2021-07-01"))
+        assert models.rdd.getNumPartitions() > 30
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", tasks_before)
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_splits_folds_and_candidates(spark, planted):
     split = M.assign_splits(planted).toPandas()
     n = len(split)

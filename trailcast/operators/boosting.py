@@ -22,7 +22,6 @@ them, which is how held-out rows are scored.
 from __future__ import annotations
 
 import itertools
-import math
 
 import numpy as np
 import pandas as pd
@@ -228,19 +227,27 @@ def predict_margin(nodes: pd.DataFrame, X: np.ndarray, base: float = 0.0) -> np.
     if len(nodes) == 0:
         return np.full(len(X), base)
     feat, thr, val, _ = tree_arrays(nodes)
-    T, M = feat.shape
-    n = len(X)
-    cur = np.zeros((T, n), dtype=np.int64)
-    tr = np.arange(T)[:, None]
-    for _ in range(int(math.log2(M + 1)) + 1):
-        f = feat[tr, cur]
-        internal = f >= 0
-        if not internal.any():
-            break
-        x = X[np.arange(n)[None, :], np.where(internal, f, 0)]
-        go = np.where(x <= thr[tr, cur], 2 * cur + 1, 2 * cur + 2)
-        cur = np.where(internal, go, cur)
-    return base + val[tr, cur].sum(0)
+    missing = (1 << feat.shape[1].bit_length()) - 1 - feat.shape[1]  # nodes up to the end of the last level
+    feat, thr, val = (np.pad(a, ((0, 0), (0, missing)), constant_values=v) for a, v in ((feat, -1), (thr, 0), (val, 0)))
+    # Trees share most of their thresholds, so each is compared with the rows once.  The last
+    # entry, for leaves, sends no row to the right.
+    splits, which = np.unique(np.stack([feat[feat >= 0], thr[feat >= 0]]), axis=1, return_inverse=True)
+    beyond = np.zeros((splits.shape[1] + 1, len(X)), dtype=bool)
+    for row, f, at in zip(beyond, splits[0].astype(np.int64), splits[1]):
+        row[:] = ~(X[:, f] <= at)
+    split = np.full(feat.shape, splits.shape[1])
+    split[feat >= 0] = which.ravel()
+    value, first, L = val[:, :1], 0, 1  # of the nodes of a level; a leaf hands its value to its left child
+    node = np.zeros((len(feat), len(X)), dtype=np.uint8)
+    while (feat[:, first:first + L] >= 0).any():
+        goes_right = np.zeros(node.shape, dtype=bool)
+        for k in range(L):
+            goes_right |= beyond[split[:, first + k]] & (node == k)
+        inner = feat[:, first:first + L] >= 0
+        first, L = 2 * first + 1, 2 * L
+        value = np.where(np.repeat(inner, 2, axis=1), val[:, first:first + L], np.repeat(value, 2, axis=1))
+        node = 2 * node + goes_right
+    return base + np.take_along_axis(value, node.astype(np.int64), 1).sum(0)
 
 
 def shapley_values(nodes: pd.DataFrame, X: np.ndarray, base: float = 0.0):

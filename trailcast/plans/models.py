@@ -27,7 +27,7 @@ from trailcast.functions.report import (confidence_class, grade_color, loss_grad
                                         round_half_even)
 from trailcast.operators import boosting
 from trailcast.operators.metrics import log_loss_by, roc_auc_by
-from trailcast.operators.relational import union_all
+from trailcast.operators.relational import spread, union_all
 from trailcast.plans.forecasts import RUN_DAY, scoring_features
 from trailcast.plans.training import FEATURES, TRAINING_STATION, class_ratios, training_set
 from trailcast.session import run_dir, ship_package, tables_root
@@ -153,14 +153,6 @@ def candidate_settings(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- fitting
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Rows grouped by ``keys`` over enough tasks for all cores.  The rows are few for the work they
-    make, so their size, by which Spark would merge tasks, says nothing about it."""
-    spark = rows.sparkSession
-    tasks = max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, *keys)
-
-
 def _xy(pdf: pd.DataFrame, features: list[str]):
     X = pdf[features].to_numpy(dtype=float)
     y = pdf["target"].to_numpy(dtype=float)
@@ -290,7 +282,7 @@ def score_by_key(rows: DataFrame, models: DataFrame, features: list[str] = FEATU
     left = rows.select("trail", *ids, *features)
     right = models.select(*NODE_COLUMNS)
     schema = f"trail string, {''.join(f'{i} date, ' for i in ids)}chance_open double"
-    return (left.groupBy("trail").cogroup(right.groupBy("trail"))
+    return (spread(left, "trail").groupBy("trail").cogroup(spread(right, "trail").groupBy("trail"))
             .applyInPandas(_score_group(features, list(ids)), schema))
 
 
