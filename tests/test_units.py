@@ -300,3 +300,12 @@ def test_training_weather_of_the_most_complete_station(spark, data_root):
     rows = spark.read.parquet(f"{folder}/station_daily.parquet")
     best = most_complete_station(spark, folder).first().station
     assert station_weather(rows, None).count() == station_weather(rows, best).count() > 0
+
+
+def test_few_posts_that_stand_for_many_days_are_spread(spark):
+    """Two posts of each of 50 trails, years apart: the tasks follow the days, not the size of the posts."""
+    posts = spark.range(100).select(
+        F.col("id").alias("post_id"), F.concat(F.lit("trail "), (F.col("id") % 50).cast("string")).alias("trail"),
+        F.when(F.col("id") < 50, "2017-01-01 08:00:00").otherwise("2023-01-01 08:00:00").alias("posted_at"), F.lit("open").alias("status"))
+    days = P.daily_status_panel(posts).groupBy(F.spark_partition_id()).count().collect()
+    assert len(days) > 5 and sum(r["count"] for r in days) == 50 * 2192
