@@ -142,6 +142,36 @@ def test_merged_rows_give_the_same_model():
     assert np.allclose(once[0], twice[0, :200]) and np.allclose(once[0], twice[0, 200:])
 
 
+def test_rows_are_told_apart_only_by_cuts_that_can_split(monkeypatch):
+    """A high minimum child weight leaves few such cuts, and few distinct rows to fit; the model is the same."""
+    rng = np.random.default_rng(11)
+    X = np.round(rng.exponential(1.0, (600, 3)), 2)
+    y = (X[:, 0] + rng.random(600) > 1).astype(float)
+    cuts = [boosting.make_cuts(X[:, f]) for f in range(3)]
+    bins = boosting.to_bins(X, cuts)
+    fitted, grow = [], boosting._boost
+    monkeypatch.setattr(boosting, "_boost", lambda bins, *rest: fitted.append(len(bins)) or grow(bins, *rest))
+    fit = lambda: boosting.boost(bins, y, np.ones(600), pd.DataFrame([{**M.DEFAULT_SETTING, "min_child_weight": 50}]),
+                                 cuts=cuts, keep_trees=True)
+    margin, _, trees = fit()
+    assert fitted[0] < len(boosting.alike(bins)[0]) / 4
+    monkeypatch.setattr(boosting, "useful_cuts", lambda *_: [np.arange(len(c)) for c in cuts])
+    plain, _, plain_trees = fit()
+    assert np.allclose(margin, plain)
+    pd.testing.assert_frame_equal(trees[0], plain_trees[0])
+
+
+def test_equally_good_splits_go_to_the_lower_feature():
+    """Sums of gradients are exact, whatever order the rows of a side come in."""
+    rng = np.random.default_rng(13)
+    up = rng.integers(0, 12, 500)
+    y = (up + rng.normal(0, 3, 500) > 6).astype(float)
+    setting = pd.DataFrame([{**M.DEFAULT_SETTING, "min_child_weight": 1}])
+    cuts = [np.arange(11.0)] * 2
+    _, _, trees = boosting.boost(np.stack([11 - up, up], axis=1), y, rng.random(500), setting, cuts=cuts, keep_trees=True)
+    assert set(trees[0].feature) == {-1, 0}
+
+
 def test_models_on_parts_of_the_rows_grow_side_by_side():
     """A line of weights per setting fits each model as if it had only the rows that carry weight."""
     rng = np.random.default_rng(5)
