@@ -7,7 +7,7 @@ import pytest
 from tests.compare import rows_of
 from trailcast.operators.panel import daily_status_panel, last_status_per_day
 from trailcast.plans import incremental as I
-from trailcast.plans.training import TRAINING_STATION, training_set
+from trailcast.plans.training import TRAINING_STATION, station_weather, training_set
 from trailcast.schemas import RAW_TABLES
 from trailcast.sources.keyed import KeyedTable
 from trailcast.sources.tables import read_table
@@ -69,6 +69,26 @@ def test_a_late_post_opens_only_the_months_it_can_change(spark, feed, tmp_path,
     assert changed.agg({"day": "min"}).first()[0] == dt.date(2022, 11, 20)
 
 
+def test_a_late_post_reads_only_the_training_days_it_can_change(spark, feed, tmp_path, monkeypatch):
+    folder, out = feed([(1, "A", "2022-01-15 08:00:00", "open", 1), (2, "A", "2023-03-09 08:00:00", "open", 9)]), f"{tmp_path}/train"
+    I.refresh_training_set(spark, folder, n_batches=1, out=out)
+    feed([(3, "A", "2023-03-07 08:00:00", "closed", 10)])
+    log, read = KeyedTable.log, []
+
+    def watched(table, before=None, since=None):
+        read.extend([since] if table.day else [])
+        return log(table, before, since)
+
+    posts, days = read_table(spark, folder, "trail_posts"), read_table(spark, folder, "station_daily")
+    weather, state = station_weather(days, TRAINING_STATION), I.StatusState(spark, out)
+    with monkeypatch.context() as patched:
+        patched.setattr(KeyedTable, "log", watched)
+        I.refresh_training_rows(state, weather, I.merge_posts(state, posts.where("post_id = 3")))
+    # the rolling features of the 7th reach back four days
+    assert None not in read and min(read) == dt.date(2023, 3, 3)
+    same(state.training.current_or_empty(I.TRAINING_SCHEMA), training_set(posts, days))
+
+
 def test_merge_that_stopped_half_way_is_done_again(spark, feed, tmp_path):
     folder, out = feed(FIRST), f"{tmp_path}/panel"
     I.upsert_daily_status(spark, folder, n_batches=1, out=out)

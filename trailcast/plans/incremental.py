@@ -174,30 +174,36 @@ def upsert_daily_status(spark: SparkSession, folder: str, n_batches: int = 4,
 
 # ---------------------------------------------------------------- training table
 
+def warm_up_days(weather: DataFrame, end: dt.date) -> DataFrame:
+    """For each day ``_d0`` up to ``end`` with weather before it: the day ``_from`` on which the rolling
+    frames of ``_d0`` may begin, four days with weather earlier or else the first of them."""
+    order = Window.partitionBy(F.lit(1)).orderBy("day")  # at most one row per calendar day
+    next_day = F.date_add("day", 1)
+    spans = weather.select(
+        F.coalesce(F.lag("day", 3).over(order), F.first("day").over(order)).alias("_from"),
+        next_day.alias("_after"), F.coalesce(F.lead("day").over(order), F.greatest(next_day, F.lit(end))).alias("_to"))
+    return spans.select("_from", F.explode(F.sequence("_after", "_to")).alias("_d0"))
+
+
 def refresh_training_rows(state: StatusState, weather: DataFrame, changed_panel: DataFrame) -> None:
     """Recompute the training rows the changed panel rows can affect and merge them.
 
     For each trail, rows from its earliest changed day are rebuilt, with the
     four stored panel-and-weather rows before that day as warm-up for the
-    rolling frames; rows that no longer qualify (unknown status, or a day
-    now without a row) are removed.
+    rolling frames; older rows are not read.  Rows that no longer qualify (unknown
+    status, or a day now without a row) are removed.
     """
     training, batch = state.training, state.batch
-    starts = changed_panel.groupBy("trail").agg(F.min("day").alias("_d0")).checkpoint()
-    panel = state.panel.current(before=batch + 1,
-                                where=lambda log: log.join(starts.select("trail"), "trail", "left_semi"))
-    w_days = sized_broadcast(weather.select("day"))
-    before = (panel.join(starts, "trail").where(F.col("day") < F.col("_d0"))
-              .join(w_days, "day", "left_semi"))
-    rank = Window.partitionBy("trail").orderBy(F.col("day").desc())
-    warm = before.withColumn("_r", F.row_number().over(rank)).where(F.col("_r") <= 4) \
-        .drop("_r")
-    after = panel.join(starts, "trail").where(F.col("day") >= F.col("_d0"))
-    window_rows = warm.unionByName(after).drop("_d0")
-    rows = labelled_rows(window_rows, weather).join(starts, "trail") \
-        .where(F.col("day") >= F.col("_d0"))
+    starts = changed_panel.groupBy("trail").agg(F.min("day").alias("_d0"))
+    starts = starts.join(sized_broadcast(warm_up_days(weather, state.end)), "_d0", "left").select(
+        "trail", "_d0", F.coalesce("_from", "_d0").alias("_from")).checkpoint()
+    first, first_read = starts.agg(F.min("_d0"), F.min("_from")).first()
+    panel = state.panel.current(before=batch + 1, since=first_read, where=lambda log: log.join(starts, "trail")
+                                .where(F.col("day") >= F.col("_from")).drop("_d0", "_from"))
+    starts = starts.drop("_from")
+    rows = labelled_rows(panel, weather).join(starts, "trail").where(F.col("day") >= F.col("_d0"))
     fresh = rows.select("day", "trail", "target", *FEATURES).checkpoint()
-    old = training.current(before=batch, where=lambda log: log.join(starts, "trail")
+    old = training.current(before=batch, since=first, where=lambda log: log.join(starts, "trail")
                            .where(F.col("day") >= F.col("_d0")).drop("_d0"))
     deletes = None
     if old is not None:
